@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsignal.operators import floods, weblog
+from logsignal.operators import floods, messages, traffic, weblog
 from logsignal.sources.tables import read_table
 
 # Thresholds of the flood rules: more than 20 requests, or more than 5
@@ -49,3 +49,111 @@ def booking_floods(spark: SparkSession, root: str) -> DataFrame:
 def client_minute_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of per-client per-minute request counts."""
     return floods.client_minute_histogram(access_records(spark, root))
+
+
+def _events(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    return weblog.access_events(access_records(spark, root), columns=(*weblog.EVENT_COLUMNS, *extra))
+
+
+def client_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per client: requests by status class and the share of errors."""
+    return traffic.client_status_mix(_events(spark, root))
+
+
+def hot_client_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each UTC day's events taken by its busiest client."""
+    return traffic.hot_client_share(_events(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly share of events that reached the message log more than ten minutes late."""
+    return traffic.late_arrivals(_events(spark, root, "timestamp"))
+
+
+def request_path_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events per request path (query string removed) and event type."""
+    return traffic.request_path_counts(_events(spark, root, "payload"))
+
+
+def sliding_request_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Events per type in one-hour windows sliding every fifteen minutes."""
+    return traffic.sliding_request_windows(_events(spark, root))
+
+
+def sql_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct clients and events per UTC day."""
+    return traffic.daily_distinct_clients(_events(spark, root))
+
+
+def approx_daily_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct clients per UTC day."""
+    return traffic.approx_daily_clients(_events(spark, root))
+
+
+def approx_request_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50/90/99th percentiles of per-client per-minute counts, per event type."""
+    return traffic.approx_request_quantiles(_events(spark, root))
+
+
+def sql_group_having(spark: SparkSession, root: str) -> DataFrame:
+    """Busy (server, status code) groups with event and distinct-client counts."""
+    return traffic.busy_server_codes(_events(spark, root))
+
+
+def sql_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Event counts rolled up by event type and status code."""
+    return traffic.type_code_rollup(_events(spark, root))
+
+
+def sql_window_rank(spark: SparkSession, root: str) -> DataFrame:
+    """The three busiest clients of each UTC day, ties sharing a rank."""
+    return traffic.daily_top_clients(_events(spark, root)).select("day", "src_ip", "events", "rnk")
+
+
+def sql_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred clients with the most events."""
+    return traffic.top_clients(_events(spark, root), 100)
+
+
+def _log_and_booking_addresses(spark: SparkSession, root: str):
+    log = traffic.distinct_addresses(_events(spark, root), "src_ip")
+    booked = traffic.distinct_addresses(read_table(spark, root, "flight_bookings"), "client_ip")
+    return log, booked
+
+
+def sql_union(spark: SparkSession, root: str) -> DataFrame:
+    """Every client address of the log or the bookings, with where it was seen."""
+    return traffic.address_union(*_log_and_booking_addresses(spark, root))
+
+
+def sql_intersect(spark: SparkSession, root: str) -> DataFrame:
+    """Client addresses seen both in the log and in bookings."""
+    return traffic.address_intersect(*_log_and_booking_addresses(spark, root))
+
+
+def sql_except(spark: SparkSession, root: str) -> DataFrame:
+    """Booking client addresses never seen in the parsed log."""
+    log, booked = _log_and_booking_addresses(spark, root)
+    return traffic.address_except(booked, log)
+
+
+def booking_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and UTC day: status queries, booking requests and bookings made."""
+    return traffic.booking_funnel(_events(spark, root), read_table(spark, root, "flight_bookings"))
+
+
+def flood_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings within minutes of a request flood from the same address."""
+    floods_by_minute = traffic.utc_minute_floods(_events(spark, root), REQUEST_THRESHOLD)
+    return traffic.flood_bookings(floods_by_minute, read_table(spark, root, "flight_bookings"))
+
+
+def missed_batch_floods(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-table request floods that no 60-second batch of record time reports."""
+    return traffic.missed_batch_floods(_events(spark, root, "timestamp"), 60, REQUEST_THRESHOLD)
+
+
+def alert_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-table request flood alerts as keyed JSON messages for topic ``floods``."""
+    alerts = request_floods(spark, root)
+    return messages.keyed_json_messages(alerts, "floods")
