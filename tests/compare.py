@@ -2,65 +2,63 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
 from decimal import Decimal
 
 import duckdb
-import pandas as pd
 
 
-def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
-def _norm_value(v):
+def norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
         return round(float(v), 6)
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if not hasattr(v, "year") or hasattr(v, "hour") else v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
+        return tuple(norm(x) for x in v)
     return v
 
 
-def normalized_rows(frame: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm_value(v) for v in row) for row in frame.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+def normalized(rows) -> list[tuple]:
+    out = [tuple(norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def assert_same_rows(spark_df, root: str, sql: str) -> None:
-    got = spark_df.toPandas()
-    want = duckdb_frame(root, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = normalized_rows(got), normalized_rows(want)
-    assert len(g) == len(w), f"row counts differ: spark {len(g)} duckdb {len(w)}"
-    for a, b in zip(g, w):
+    got_cols = spark_df.columns
+    got = normalized(spark_df.collect())
+    want_cols, want_rows = duckdb_rows(root, sql)
+    want = normalized(want_rows)
+    assert list(got_cols) == list(want_cols), (list(got_cols), list(want_cols))
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
+    for a, b in zip(got, want):
         assert a == b, f"first difference:\n spark  {a}\n duckdb {b}"
