@@ -238,3 +238,21 @@ MISSED_BATCH_FLOODS_SQL = _over_events("""
 SELECT src_ip, minute_key, sum(n)::BIGINT AS total_n, max(n) AS max_batch_n FROM pb GROUP BY 1, 2
 HAVING sum(n) > 20 AND max(n) <= 20
 """)
+
+FLOOD_MONITOR_SQL = _over_events("""
+, c AS (SELECT time_bucket(INTERVAL 60 SECOND, "timestamp") AS batch_start, src_ip, minute_key,
+               count(*) AS n, count(*) FILTER (WHERE event_type = 'booking') AS nb
+        FROM ev GROUP BY 1, 2, 3)
+SELECT 'request' AS rule, batch_start, src_ip, minute_key, NULL::VARCHAR AS event_type, n,
+       '((' || src_ip || ',' || minute_key || '),' || n || ')' AS line FROM c WHERE n > 20
+UNION ALL
+SELECT 'booking', batch_start, src_ip, minute_key, 'booking', nb,
+       '((' || src_ip || ',' || minute_key || ',booking),' || nb || ')' FROM c WHERE nb > 5
+""")
+
+EVENT_TIME_FLOODS_SQL = _over_events("""
+SELECT src_ip, date_trunc('minute', event_ts) AS window_start, count(*) AS n
+FROM ev WHERE event_ts IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 20
+""")
+
+ACCESS_EVENT_ARCHIVE_SQL = PARSED_ACCESS_EVENTS_OUTPUT_SQL
