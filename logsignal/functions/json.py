@@ -18,6 +18,10 @@ ROW_JSON_OPTIONS = {
 }
 
 
+# Characters JSON allows around values.
+_JSON_BLANKS = " \t\r\n"
+
+
 def utf8_text(binary: Column | str) -> Column:
     """Bytes read as UTF-8; invalid sequences become U+FFFD."""
     return F.call_function("make_valid_utf8", col_of(binary).cast("string"))
@@ -30,14 +34,14 @@ def is_valid_utf8(binary: Column | str) -> Column:
 def json_object_variant(text: Column | str) -> Column:
     """Parse text as one JSON object; null unless it is exactly one object.
 
-    ``try_parse_json`` stops after the first complete value, so a text with
-    trailing junk is also required to end with the object's closing brace.
+    A JSON value is an object when its first non-blank character is ``{``;
+    ``try_parse_json`` stops after the first complete value, so the text must
+    also end with the object's closing brace (no trailing junk).
     """
     text = col_of(text)
     parsed = F.call_function("try_parse_json", text)
-    shape = F.call_function("schema_of_variant", parsed)
-    ends_with_brace = F.rtrim(F.regexp_replace(text, r"[ \t\r\n]+$", "")).endswith("}")
-    return F.when(shape.startswith("OBJECT<") & ends_with_brace, parsed)
+    bare = F.btrim(text, F.lit(_JSON_BLANKS))
+    return F.when(bare.startswith("{") & bare.endswith("}"), parsed)
 
 
 def variant_field_type(variant: Column, field: str) -> Column:

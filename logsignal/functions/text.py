@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's String.trim removes every character up to U+0020 at both ends;
-# Spark's trim removes only spaces.
-_JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Spark's trim removes only spaces, so btrim gets the whole set.
+_JAVA_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def col_of(c: Column | str) -> Column:
@@ -20,7 +20,7 @@ def col_of(c: Column | str) -> Column:
 
 def java_trim(c: Column | str) -> Column:
     """Trim characters at or below U+0020 from both ends."""
-    return F.regexp_replace(col_of(c), _JAVA_TRIM_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(_JAVA_TRIM_CHARS))
 
 
 def after_first(c: Column | str, sep: str | Column) -> Column:
@@ -50,20 +50,10 @@ def java_string_hash(c: Column | str) -> Column:
 
     ``h = 31 * h + u (mod 2^32)`` folded over the UTF-16 code units ``u``; a
     character outside the Basic Multilingual Plane contributes its two
-    surrogate units.  The units are read from the UTF-16BE encoding, four hex
-    digits each, and folded in a 64-bit accumulator kept below 2^32.
+    surrogate units.  Spark's ``reflect`` calls the JDK's own implementation
+    (``java.util.Objects.hashCode``) inside the JVM, so the value is exact and
+    no row leaves the executor's JVM.
     """
     c = col_of(c)
-    hexed = F.hex(F.encode(c, "UTF-16BE"))
-    units = (F.length(hexed) / 4).cast("int")
-    folded = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(units - 1, F.lit(0))),
-        F.lit(0).cast("long"),
-        lambda acc, i: F.pmod(
-            acc * 31 + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
-            F.lit(4294967296),
-        ),
-    )
-    folded = F.when(units == 0, F.lit(0).cast("long")).otherwise(folded)
-    signed = F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
-    return F.when(c.isNotNull(), signed.cast("int"))
+    hashed = F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), c)
+    return F.when(c.isNotNull(), hashed.cast("int"))

@@ -22,3 +22,19 @@ def evaluate_once(df: DataFrame, names: Sequence[str]) -> DataFrame:
     order = df.columns
     return (df.select(*keep, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
             .select(*order))
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin an under-partitioned batch input across the cluster.
+
+    A scan of a few large row groups yields fewer tasks than cores; costly
+    per-row work (parsing) would then run on a few threads.  When the scan
+    already has at least the default parallelism (any large input), the
+    DataFrame is returned unchanged and no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsignal.operators import floods, messages, traffic, weblog
+from logsignal.operators.common import spread_input
 from logsignal.sources.tables import read_table
 
 # Thresholds of the flood rules: more than 20 requests, or more than 5
@@ -18,7 +19,8 @@ BOOKING_THRESHOLD = 5
 
 
 def access_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_records")
+    """The access-log messages, spread over the cluster when the files are few and large."""
+    return spread_input(read_table(spark, root, "access_records"))
 
 
 def access_payloads(spark: SparkSession, root: str) -> DataFrame:
