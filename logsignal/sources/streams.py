@@ -35,14 +35,21 @@ def rate_cap_per_trigger(records_per_partition_per_second: int, partitions: int,
     return records_per_partition_per_second * partitions * trigger_seconds
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Replay table ``name`` under ``root`` as a file stream with the table's own schema."""
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1,
+                 partitions: int | None = None) -> DataFrame:
+    """Replay table ``name`` under ``root`` as a file stream with the table's own schema.
+
+    A file is read by as many tasks as it has row groups; the replay is spread
+    round-robin over ``partitions`` (default: the cluster's parallelism) so the
+    parse runs on every core, as it does on a topic with many partitions.
+    """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(root.rstrip("/")))
+    stream = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", f"{name}.parquet")
+              .option("maxFilesPerTrigger", str(max_files_per_trigger))
+              .parquet(root.rstrip("/")))
+    return stream.repartition(partitions or spark.sparkContext.defaultParallelism)
 
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -101,9 +101,11 @@ def _alert_batch_writer(spark: SparkSession, out_dir: str, request_threshold: in
     log_path = f"{out_dir}/_alert_log"
 
     def write(changed: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds several writes; materialize its alerts once so
+        # the stateful micro-batch is not recomputed for each of them.
         new = alerts_of(changed, request_threshold, booking_threshold).persist()
         try:
-            if new.isEmpty():
+            if new.count() == 0:
                 return
             touched = new.select("batch_start").distinct()
             known = new
