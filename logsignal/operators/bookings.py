@@ -169,3 +169,14 @@ def note_keys(log: DataFrame) -> DataFrame:
     """Java-compatible 32-bit hash of each non-null note, every row kept."""
     return (log.where(F.col("note").isNotNull())
             .select("booking_id", "updated_at", java_string_hash("note").alias("note_key")))
+
+
+def cancellation_lag(latest: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per route of cancelled bookings: count and hours between booking and cancellation."""
+    cancelled = (latest.where(F.col("status") == "cancelled")
+                 .withColumn("flight", normalized_flight())
+                 .join(flights.select(F.col("flight_no").alias("flight"), "origin", "dest"), "flight"))
+    hours = (F.unix_micros("updated_at") - F.unix_micros("booked_at")) / 3.6e9
+    return (cancelled.groupBy("origin", "dest")
+            .agg(F.count(F.lit(1)).alias("cancelled"), F.avg(hours).alias("mean_hours"),
+                 F.max(hours).alias("max_hours")))

@@ -202,3 +202,13 @@ def registry(events: DataFrame) -> DataFrame:
     caps = registrations(events).select("entity_id", "memory", "cores")
     return (last_heartbeats(events).join(caps, "entity_id")
             .select("entity_id", "registered_at", "memory", "cores", "heartbeats", "last_heartbeat"))
+
+
+def uptime(events: DataFrame) -> DataFrame:
+    """Seconds from registration to eviction and the heartbeat rate over that lifetime."""
+    ev = evictions(events)
+    beats = last_heartbeats(events).select("entity_id", "heartbeats")
+    alive_s = (_micros("evicted_at") - _micros("registered_at")) / 1e6
+    return (ev.join(beats, "entity_id")
+            .select("entity_id", "registered_at", "evicted_at", alive_s.alias("alive_s"), "heartbeats",
+                    F.when(alive_s > 0, F.col("heartbeats") / (alive_s / 60.0)).alias("beats_per_minute")))

@@ -258,3 +258,19 @@ def missed_batch_floods(events: DataFrame, batch_seconds: int = 60, threshold: i
     return (per_batch.groupBy("src_ip", "minute_key")
             .agg(F.sum("n").alias("total_n"), F.max("n").alias("max_batch_n"))
             .where((F.col("total_n") > threshold) & (F.col("max_batch_n") <= threshold)))
+
+
+def daily_reject_share(rejects: DataFrame, records: DataFrame) -> DataFrame:
+    """Rejects per (UTC day of record time, reason) and their share of that day's distinct records.
+
+    Both sides are aggregated per day before they meet, so the join is on a
+    handful of rows.
+    """
+    keys = ["topic", "partition", "offset"]
+    per_day = (records.select(*keys, F.to_date("timestamp").alias("day")).dropDuplicates(keys)
+               .groupBy("day").agg(F.count(F.lit(1)).alias("records")))
+    stamped = rejects.join(records.select(*keys, "timestamp").dropDuplicates(keys), keys)
+    counts = (stamped.groupBy(F.to_date("timestamp").alias("day"), "reason")
+              .agg(F.count(F.lit(1)).alias("rejects")))
+    return (counts.join(per_day, "day")
+            .select("day", "reason", "rejects", (F.col("rejects") / F.col("records")).alias("share")))

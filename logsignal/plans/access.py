@@ -159,3 +159,10 @@ def alert_messages(spark: SparkSession, root: str) -> DataFrame:
     """Whole-table request flood alerts as keyed JSON messages for topic ``floods``."""
     alerts = request_floods(spark, root)
     return messages.keyed_json_messages(alerts, "floods")
+
+
+def access_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined access-log records per UTC day of arrival and reason, with their share of the day."""
+    records = access_records(spark, root)
+    rejects = weblog.access_parse_rejects(records)
+    return traffic.daily_reject_share(rejects, records)

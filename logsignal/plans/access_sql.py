@@ -256,3 +256,14 @@ FROM ev WHERE event_ts IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 20
 """)
 
 ACCESS_EVENT_ARCHIVE_SQL = PARSED_ACCESS_EVENTS_OUTPUT_SQL
+
+ACCESS_REJECT_REASONS_SQL = "WITH " + _PARSE_CTES + """
+, rj AS (
+  SELECT topic, "partition", "offset", 'bad_envelope' AS reason FROM env WHERE envelope = 'bad_envelope'
+  UNION ALL
+  SELECT topic, "partition", "offset", 'bad_line' FROM parsed WHERE NOT ok)
+, days AS (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS records FROM rec GROUP BY 1)
+, c AS (SELECT CAST(r."timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, rj.reason, count(*) AS rejects
+        FROM rj JOIN rec r USING (topic, "partition", "offset") GROUP BY 1, 2)
+SELECT c.day, reason, rejects, rejects::DOUBLE / records AS share FROM c JOIN days USING (day)
+"""

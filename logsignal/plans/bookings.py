@@ -94,3 +94,8 @@ def configured_sql_export(spark: SparkSession, root: str) -> DataFrame:
     """Messages for a user-configured aggregate query over the booking log."""
     result = run_sql(spark, CONFIGURED_QUERY, {EXPORT_VIEW: table_path(root, "flight_bookings")})
     return export_messages(result)
+
+
+def cancellation_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per route: cancelled bookings and hours from booking to cancellation (mean and maximum)."""
+    return bookings.cancellation_lag(_latest(spark, root), read_table(spark, root, "flights"))

@@ -64,3 +64,10 @@ SELECT origin, dest, day, day_revenue,
        (SELECT sum(d2.day_revenue) FROM daily d2 WHERE d2.origin = d.origin AND d2.dest = d.dest
           AND d2.day BETWEEN d.day - 6 AND d.day)::DECIMAL(30,2) AS rev_7d
 FROM daily d"""
+
+CANCELLATION_LAG_SQL = f"""WITH {_LATEST}
+SELECT f.origin, f.dest, count(*) AS cancelled,
+       avg((epoch_us(l.updated_at) - epoch_us(l.booked_at)) / 3.6e9) AS mean_hours,
+       max((epoch_us(l.updated_at) - epoch_us(l.booked_at)) / 3.6e9) AS max_hours
+FROM latest l JOIN flights f ON f.flight_no = upper(trim(l.flight_no))
+WHERE l.status = 'cancelled' GROUP BY 1, 2"""

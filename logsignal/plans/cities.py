@@ -130,3 +130,11 @@ def city_decision_tree(spark: SparkSession, root: str) -> DataFrame:
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
     scored = models.decision_tree(train, test.select("value", "label", "features"))
     return models.hold_out_error(scored)
+
+
+def city_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid lines of both feature files with the file and the reason."""
+    plain = features.feature_line_rejects(_lines(spark, root), 5).withColumn("file", F.lit("city_lines"))
+    labeled = (features.feature_line_rejects(_labeled_lines(spark, root), 5, labeled=True)
+               .withColumn("file", F.lit("labeled_city_lines")))
+    return plain.unionByName(labeled).select("file", "value", "reason")

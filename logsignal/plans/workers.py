@@ -45,3 +45,8 @@ def heartbeat_gaps(spark: SparkSession, root: str) -> DataFrame:
 def worker_registry_merge(spark: SparkSession, root: str) -> DataFrame:
     """The worker registry after all events: registration, capacities and heartbeats."""
     return liveness.registry(_events(spark, root))
+
+
+def worker_uptime(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered worker: seconds from registration to eviction, and heartbeats per minute alive."""
+    return liveness.uptime(_events(spark, root))

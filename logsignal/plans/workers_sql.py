@@ -60,3 +60,12 @@ SELECT entity_id, ts, prev_ts, (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS gap_s
 WORKER_REGISTRY_MERGE_SQL = f"""WITH {_BASE}
 SELECT r.entity_id, r.registered_at, r.memory, r.cores, count(hb.ts) AS heartbeats, max(hb.ts) AS last_heartbeat
 FROM regs r LEFT JOIN hb USING (entity_id) GROUP BY 1, 2, 3, 4"""
+
+WORKER_UPTIME_SQL = f"""WITH {_BASE}, hbc AS (SELECT entity_id, count(*) AS heartbeats FROM hb GROUP BY 1)
+SELECT r.entity_id, r.registered_at, ev.evicted_at,
+       (epoch_us(ev.evicted_at) - epoch_us(r.registered_at)) / 1e6 AS alive_s,
+       coalesce(hbc.heartbeats, 0) AS heartbeats,
+       CASE WHEN epoch_us(ev.evicted_at) > epoch_us(r.registered_at)
+            THEN coalesce(hbc.heartbeats, 0) / ((epoch_us(ev.evicted_at) - epoch_us(r.registered_at)) / 1e6 / 60.0)
+       END AS beats_per_minute
+FROM regs r JOIN ev USING (entity_id) LEFT JOIN hbc USING (entity_id)"""
