@@ -274,3 +274,15 @@ def daily_reject_share(rejects: DataFrame, records: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("rejects")))
     return (counts.join(per_day, "day")
             .select("day", "reason", "rejects", (F.col("rejects") / F.col("records")).alias("share")))
+
+
+def client_methods(events: DataFrame) -> DataFrame:
+    """Per client: total requests and a map of request method to count.
+
+    Counts are aggregated per (client, method) first, so each client's map is
+    built from one row per method, however many requests the client sent.
+    """
+    per = events.groupBy("src_ip", "request_type").agg(F.count(F.lit(1)).alias("n"))
+    return (per.groupBy("src_ip")
+            .agg(F.sum("n").alias("events"),
+                 F.map_from_entries(F.array_sort(F.collect_list(F.struct("request_type", "n")))).alias("methods")))

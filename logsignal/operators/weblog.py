@@ -168,15 +168,28 @@ def access_payloads(records: DataFrame) -> DataFrame:
             .dropDuplicates(list(RECORD_KEY)))
 
 
+class UnreadableRecords(ValueError):
+    """Raised by ``on_error="fail"`` when some records cannot be read."""
+
+
 def access_events(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, dedup: bool = True,
-                  **parse_options) -> DataFrame:
+                  on_error: str = "drop", **parse_options) -> DataFrame:
     """Parsed access events with usable clients, projected to ``columns``.
 
+    Unreadable records are left out (``on_error="drop"``; read them with
+    ``access_parse_rejects``) or stop the job (``on_error="fail"``).
     Redelivered copies share (topic, partition, offset) and are identical, so
     they collapse after the projection; only the narrow parsed columns cross
     the shuffle.  The record key is spread evenly, so this shuffle has no hot
     partition even when one client sends a large share of all lines.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error is 'drop' (quarantine through access_parse_rejects) or 'fail'")
+    if on_error == "fail" and not records.isStreaming:
+        bad = access_parse_rejects(records, **parse_options).limit(1).collect()
+        if bad:
+            raise UnreadableRecords(f"unreadable record {bad[0]['topic']}/{bad[0]['partition']}/"
+                                    f"{bad[0]['offset']}: {bad[0]['reason']}")
     cols = list(dict.fromkeys([*RECORD_KEY, *columns]))
     parsed = parse_access_records(records, **parse_options)
     events = parsed.where(usable_event(parsed)).select(*cols)

@@ -166,3 +166,8 @@ def access_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
     records = access_records(spark, root)
     rejects = weblog.access_parse_rejects(records)
     return traffic.daily_reject_share(rejects, records)
+
+
+def client_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Per client: requests and a map of method to count."""
+    return traffic.client_methods(_events(spark, root))

@@ -267,3 +267,9 @@ ACCESS_REJECT_REASONS_SQL = "WITH " + _PARSE_CTES + """
         FROM rj JOIN rec r USING (topic, "partition", "offset") GROUP BY 1, 2)
 SELECT c.day, reason, rejects, rejects::DOUBLE / records AS share FROM c JOIN days USING (day)
 """
+
+CLIENT_METHODS_SQL = _over_events("""
+, per AS (SELECT src_ip, request_type, count(*) AS n FROM ev GROUP BY 1, 2)
+SELECT src_ip, sum(n)::BIGINT AS events, map_from_entries(list({'k': request_type, 'v': n} ORDER BY request_type))
+  AS methods FROM per GROUP BY src_ip
+""")

@@ -61,3 +61,30 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").format(fmt).save(path))
+
+
+def resumed_kafka_stream(spark: SparkSession, brokers: str, topics: str, positions: DataFrame,
+                         partitions: DataFrame, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe starting from a stored position table (inclusive), earliest where none is stored.
+
+    The positions only seed the first start: once the query has a checkpoint,
+    Spark resumes from the checkpoint and ignores ``startingOffsets``.
+    """
+    from logsignal.operators.messages import starting_offsets_json
+    return kafka_stream(spark, brokers, topics, starting_offsets_json(positions, partitions), max_offsets_per_trigger)
+
+
+def resume_replay(records: DataFrame, positions: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """Records of a replayed stream at or after their partition's stored position, each once.
+
+    The position table is small (one row per partition) and joins the stream
+    as a broadcast static side.
+    """
+    from logsignal.operators.messages import bounded_positions
+    marks = bounded_positions(positions.select("topic", "partition", "next_offset")
+                              .dropDuplicates(["topic", "partition"]))
+    joined = records.join(marks, ["topic", "partition"], "left")
+    return (joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+            .select("topic", "partition", "offset", "timestamp", "value")
+            .withWatermark("timestamp", lateness)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))

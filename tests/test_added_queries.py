@@ -23,3 +23,28 @@ def test_matches_reference_sql(spark, root, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, query, sql):
     assert_same_rows(query(spark, odd_root), odd_root, sql)
+
+
+def test_client_methods(spark, root):
+    assert_same_rows(access.client_methods(spark, root), root, access_sql.CLIENT_METHODS_SQL)
+
+
+def test_fail_mode_stops_on_unreadable_records(spark, root):
+    import os
+
+    from logsignal.operators import weblog
+    records = spark.read.parquet(os.path.join(root, "access_records.parquet"))
+    with pytest.raises(weblog.UnreadableRecords):
+        weblog.access_events(records, on_error="fail")
+
+
+def test_random_split_is_disjoint_and_complete(spark, root):
+    from pyspark.sql import functions as F
+
+    from logsignal.operators import features
+    rows = cities.parsed_labeled_cities(spark, root)
+    split = features.random_split(rows).cache()
+    assert split.count() == rows.count()
+    assert split.where(F.col("side").isin("train", "test")).count() == rows.count()
+    share = split.where(F.col("side") == "train").count() / rows.count()
+    assert 0.55 < share < 0.85
