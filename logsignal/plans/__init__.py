@@ -1,5 +1,5 @@
 """Named queries: functions of ``(spark, root)`` that return a DataFrame.
 
 ``root`` is a folder with one Parquet dataset per table (``<root>/<table>.parquet``).
-Reference SQL for DuckDB sits beside each module as ``*_sql`` constants.
+Expected-result SQL for DuckDB sits beside each module as ``*_sql`` constants.
 """

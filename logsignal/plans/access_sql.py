@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log queries.
+"""Expected-result SQL (DuckDB dialect) for the access-log queries.
 
 Each constant states what one query returns over the raw tables, registered
 as views under their table names.  Tests run them with DuckDB and compare

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the booking queries, over the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for the booking queries, over the raw tables."""
 
 # Latest version of each booking, with its number of distinct versions.
 _LATEST = """

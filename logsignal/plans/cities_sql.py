@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature-file queries, over the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for the feature-file queries, over the raw tables."""
 
 _TOKENS = r"""
 tok AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message-log queries, over the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for the message-log queries, over the raw tables."""
 
 DEDUP_ACCESS_RECORDS_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM access_records

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the score queries, over the raw tables."""
+"""Expected-result SQL (DuckDB dialect) for the score queries, over the raw tables."""
 
 _PARSED = r"""
 rec AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM score_records),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the worker liveness queries, over the raw table."""
+"""Expected-result SQL (DuckDB dialect) for the worker liveness queries, over the raw table."""
 
 _BASE = """
 regs AS (

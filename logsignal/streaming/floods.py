@@ -162,7 +162,7 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_processing_time_floods(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                                request_threshold: int = 20, booking_threshold: int = 5,
                                available_now: bool = True, processing_time: str = "10 seconds"):
-    """The rules applied to whatever each micro-batch fetched, as the original job did.
+    """The rules applied to whatever each micro-batch fetched, batch by batch.
 
     Every micro-batch is counted on its own (no state across batches), so a
     burst cut by a trigger may raise no alert or two.  Alerts are written per

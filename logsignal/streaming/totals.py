@@ -1,7 +1,7 @@
 """Running totals per key over micro-batches, as processing-time streams.
 
 These follow the micro-batches the stream delivers (each trigger's records
-form one batch), the way the original job kept its keyed state:
+form one batch), keeping keyed state across batches:
 
 * ``running_totals_stream``: cumulative sum per key, emitting only the keys a
   batch touched (update mode);

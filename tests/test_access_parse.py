@@ -1,4 +1,4 @@
-"""Access-log parsing: hand-worked cases and agreement with the reference SQL."""
+"""Access-log parsing: hand-worked cases and agreement with the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -83,5 +83,5 @@ def test_redelivered_copies_collapse(spark):
     ("booking_floods", access_sql.BOOKING_FLOODS_SQL),
     ("client_minute_histogram", access_sql.CLIENT_MINUTE_HISTOGRAM_SQL),
 ])
-def test_matches_reference_sql(spark, root, name, sql):
+def test_matches_expected_sql(spark, root, name, sql):
     assert_same_rows(getattr(access, name)(spark, root), root, sql)

@@ -1,4 +1,4 @@
-"""Queries added beyond the core reports, checked against their reference SQL."""
+"""Queries added beyond the core reports, checked against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -16,12 +16,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, root, query, sql):
+def test_matches_expected_sql(spark, root, query, sql):
     assert_same_rows(query(spark, root), root, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_root, query, sql):
     assert_same_rows(query(spark, odd_root), odd_root, sql)
 
 

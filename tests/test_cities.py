@@ -200,7 +200,7 @@ def test_lda_term_totals(spark, root, points):
 
 
 @pytest.mark.parametrize("name", ["parsed_city_features", "parsed_labeled_cities", "indexed_city_lines"])
-def test_matches_reference_sql(spark, root, name):
+def test_matches_expected_sql(spark, root, name):
     from compare import assert_same_rows
 
     from logsignal.plans import cities_sql

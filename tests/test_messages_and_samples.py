@@ -1,4 +1,4 @@
-"""Queries without reference SQL: approximations, message formats and samples, checked by brute force."""
+"""Queries without expected-result SQL: approximations, message formats and samples, checked by brute force."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report that SQL can state agrees with its DuckDB reference over the sample tables."""
+"""Every report that SQL can state agrees with its DuckDB statement over the sample tables."""
 
 from __future__ import annotations
 
@@ -44,10 +44,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, root, query, sql):
+def test_matches_expected_sql(spark, root, query, sql):
     assert_same_rows(query(spark, root), root, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd_root, query, sql):
     assert_same_rows(query(spark, odd_root), odd_root, sql)

@@ -21,7 +21,7 @@ from logsignal.streaming import floods
     ("access_event_archive", access_sql.ACCESS_EVENT_ARCHIVE_SQL),
     ("compact_access_archive", access_sql.ACCESS_EVENT_ARCHIVE_SQL),
 ])
-def test_matches_reference_sql(spark, root, name, sql):
+def test_matches_expected_sql(spark, root, name, sql):
     assert_same_rows(getattr(streams, name)(spark, root), root, sql)
 
 
