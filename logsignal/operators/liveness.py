@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsignal.session import materialize
+
 SWEEP_SECONDS = 15
 TIMEOUT_SECONDS = 15
 MAX_BROADCAST_WORKERS = 1_000_000
@@ -77,45 +79,44 @@ def _due_after(ts: Column, sweep_us: int, timeout_us: int) -> Column:
     return F.timestamp_micros(((F.floor(us / sweep_us) + 1) * sweep_us).cast("long"))
 
 
-def evictions(events: DataFrame, sweep_s: int = SWEEP_SECONDS, timeout_s: int = TIMEOUT_SECONDS) -> DataFrame:
+def evictions(events: DataFrame, sweep_s: int = SWEEP_SECONDS, timeout_s: int = TIMEOUT_SECONDS,
+              regs: DataFrame | None = None) -> DataFrame:
     """Per registered worker: registered_at, last_seen and the sweep that evicts it.
 
-    Each heartbeat ``h`` makes the worker due at the first sweep after
-    ``h + timeout``; it is evicted there unless another heartbeat arrives in
-    ``(h, due]``.  That window is shorter than ``timeout + sweep``, so the
-    successor search is an equi-join on (worker, bucket) with buckets of that
-    width, each heartbeat probing its own and the next bucket.  Before the
-    first heartbeat the worker is due at its first sweep.  The earliest due
-    time that no heartbeat covers is the eviction.
+    Every heartbeat ``h`` is a probe due at the first sweep after
+    ``h + timeout``; the registration ``r`` is a probe due at the first sweep
+    at or after ``r``.  A probe is covered when a heartbeat ``g`` arrives in
+    ``(h, due]`` (``[r, due]`` for the registration), and the earliest
+    uncovered due time is the eviction.  Coverage windows are shorter than
+    ``timeout + sweep``, so with heartbeats placed in their own and the
+    previous bucket of that width, one anti-join on (worker, bucket) finds
+    the uncovered probes; no window runs over a worker's history.
     """
     sweep_us, timeout_us = sweep_s * 1_000_000, timeout_s * 1_000_000
     width_us = sweep_us + timeout_us
-    regs = registrations(events)
+    regs = registrations(events) if regs is None else regs
     beats = registered_heartbeats(events, regs)
 
-    due = beats.select("entity_id", F.col("ts").alias("h"),
-                       _due_after(F.col("ts"), sweep_us, timeout_us).alias("due"))
-    probes = due.select("entity_id", "h", "due",
-                        F.explode(F.array(F.floor(_micros("h") / width_us),
-                                          F.floor(_micros("h") / width_us) + 1)).alias("bucket"))
-    targets = beats.select("entity_id", F.col("ts").alias("g"), F.floor(_micros("ts") / width_us).alias("bucket"))
-    covered = (probes.join(targets, ["entity_id", "bucket"])
-               .where((F.col("g") > F.col("h")) & (F.col("g") <= F.col("due")))
-               .select("entity_id", "h").distinct())
-    beat_candidates = (due.join(covered, ["entity_id", "h"], "left_anti")
-                       .select("entity_id", F.col("due").alias("evicted_at"), F.col("h").alias("last_seen")))
-
-    first_beat = beats.groupBy("entity_id").agg(F.min("ts").alias("first_beat"))
-    start = regs.join(first_beat, "entity_id", "left").withColumn(
-        "s0", _first_sweep_at_or_after(F.col("registered_at"), sweep_us))
-    start_candidates = (start.where(F.col("first_beat").isNull() | (F.col("first_beat") > F.col("s0")))
-                        .select("entity_id", F.col("s0").alias("evicted_at"),
-                                F.lit(None).cast("timestamp").alias("last_seen")))
-
-    earliest = F.min_by(F.struct("evicted_at", "last_seen"), F.col("evicted_at"))
-    chosen = (beat_candidates.unionByName(start_candidates)
-              .groupBy("entity_id").agg(earliest.alias("e")))
-    return (regs.join(chosen, "entity_id")
+    def bucket(c: str) -> Column:
+        return F.floor(_micros(c) / width_us)
+
+    beat_probes = beats.select("entity_id", F.col("ts").alias("h"),
+                               _due_after(F.col("ts"), sweep_us, timeout_us).alias("due"),
+                               F.lit(False).alias("inclusive"))
+    reg_probes = regs.select("entity_id", F.col("registered_at").alias("h"),
+                             _first_sweep_at_or_after(F.col("registered_at"), sweep_us).alias("due"),
+                             F.lit(True).alias("inclusive"))
+    probes = beat_probes.unionByName(reg_probes).withColumn("bucket", bucket("h"))
+    targets = beats.select(F.col("entity_id").alias("t_entity"), F.col("ts").alias("g"),
+                           F.explode(F.array(bucket("ts"), bucket("ts") - 1)).alias("t_bucket"))
+    covers = ((F.col("entity_id") == F.col("t_entity")) & (F.col("bucket") == F.col("t_bucket"))
+              & ((F.col("g") > F.col("h")) | (F.col("inclusive") & (F.col("g") == F.col("h"))))
+              & (F.col("g") <= F.col("due")))
+    uncovered = probes.join(targets, covers, "left_anti")
+    last_seen = F.when(~F.col("inclusive"), F.col("h"))
+    earliest = F.min_by(F.struct(F.col("due").alias("evicted_at"), last_seen.alias("last_seen")), F.col("due"))
+    chosen = uncovered.groupBy("entity_id").agg(earliest.alias("e"))
+    return (chosen.join(_bounded(regs.select("entity_id", "registered_at")), "entity_id")
             .select("entity_id", "registered_at", F.col("e.last_seen").alias("last_seen"),
                     F.col("e.evicted_at").alias("evicted_at")))
 
@@ -146,10 +147,13 @@ def live_per_sweep(spark: SparkSession, events: DataFrame, sweep_s: int = SWEEP_
     ``memory_mb`` and ``cores`` sum their first-registration capacities
     (nulls as 0).  Each worker adds +1 at its first sweep and -1 at its
     eviction; a prefix sum over the sweep grid turns those steps into counts.
+    The per-worker tables (registrations, evictions) are checkpointed once,
+    since both the grid bounds and the counts read them.
     """
     sweep_us = sweep_s * 1_000_000
-    ev = evictions(events, sweep_s, timeout_s)
-    caps = registrations(events).select("entity_id", "memory", "cores")
+    regs = materialize(registrations(events))
+    ev = materialize(evictions(events, sweep_s, timeout_s, regs=regs))
+    caps = regs.select("entity_id", "memory", "cores")
     life = (ev.join(caps, "entity_id")
             .select(F.floor((_micros("registered_at") + sweep_us - 1) / sweep_us).alias("start_i"),
                     F.floor(_micros("evicted_at") / sweep_us).alias("end_i"),

@@ -58,3 +58,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` under the checkpoint root and return it with its lineage cut.
+
+    Used for small intermediate tables that several later steps read (for
+    example one row per worker), so they are computed once and survive the
+    loss of the executors that computed them.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
