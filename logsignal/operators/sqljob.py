@@ -25,3 +25,17 @@ def run_sql(spark: SparkSession, sql: str, sources: Mapping[str, str]) -> DataFr
 def export_messages(result: DataFrame, topic: str = EXPORT_TOPIC) -> DataFrame:
     """Every result row (repeats kept) as a message: compact JSON value keyed by its Java hash."""
     return keyed_json_messages(result, topic)
+
+
+def preview(result: DataFrame, rows: int = 10) -> None:
+    """Print the first ``rows`` result rows, unordered, as the job shows before publishing."""
+    result.show(rows, truncate=False)
+
+
+def run_export(spark: SparkSession, sql: str, sources: Mapping[str, str], brokers: str,
+               topic: str = EXPORT_TOPIC) -> None:
+    """The SQL job: run the query, preview ten rows, publish every row as a keyed JSON message."""
+    from logsignal.sources.sinks import publish_messages
+    result = run_sql(spark, sql, sources)
+    preview(result)
+    publish_messages(export_messages(result, topic), brokers)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsignal.operators import bookings
-from logsignal.operators.sqljob import export_messages, run_sql
+from logsignal.operators.sqljob import export_messages, preview, run_sql
 from logsignal.sources.tables import read_table, table_path
 
 # The SQL job's view name for its configured Parquet source.
@@ -82,6 +82,7 @@ def booking_message_keys(spark: SparkSession, root: str) -> DataFrame:
 def sql_export(spark: SparkSession, root: str) -> DataFrame:
     """The SQL job's messages: every row of the configured query as keyed JSON for topic ``sparksql``."""
     result = run_sql(spark, EXPORT_QUERY, {EXPORT_VIEW: table_path(root, "flight_bookings")})
+    preview(result)
     return export_messages(result)
 
 
@@ -93,6 +94,7 @@ def sql_preview(spark: SparkSession, root: str) -> DataFrame:
 def configured_sql_export(spark: SparkSession, root: str) -> DataFrame:
     """Messages for a user-configured aggregate query over the booking log."""
     result = run_sql(spark, CONFIGURED_QUERY, {EXPORT_VIEW: table_path(root, "flight_bookings")})
+    preview(result)
     return export_messages(result)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsignal.operators import messages
+from logsignal.session import materialize, run_folder
+from logsignal.sources.sinks import save_positions
 from logsignal.sources.tables import read_table
 
 
@@ -20,8 +22,14 @@ def all_topic_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kafka_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """Offset range consumed per access-log topic partition."""
-    return messages.offset_ranges(read_table(spark, root, "access_records"))
+    """Offset range consumed per access-log topic partition.
+
+    The ranges are also saved as a position table (``topic, partition,
+    next_offset``) in a new run folder, the table a resumed reader starts from.
+    """
+    ranges = materialize(messages.offset_ranges(read_table(spark, root, "access_records")))
+    save_positions(messages.position_table(ranges), f"{run_folder(spark, 'offset-positions')}/positions")
+    return ranges
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:

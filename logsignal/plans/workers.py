@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsignal.operators import liveness
+from logsignal.session import run_folder
+from logsignal.sources.streams import table_stream
 from logsignal.sources.tables import read_table
+from logsignal.streaming.registry import read_registry, run_registry_log
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +46,10 @@ def heartbeat_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def worker_registry_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The worker registry after all events: registration, capacities and heartbeats."""
-    return liveness.registry(_events(spark, root))
+    """The worker registry after streaming all events through the replay-safe event log."""
+    folder = run_folder(spark, "worker-registry")
+    run_registry_log(table_stream(spark, root, "worker_events"), f"{folder}/log", f"{folder}/checkpoint")
+    return read_registry(spark, f"{folder}/log")
 
 
 def worker_uptime(spark: SparkSession, root: str) -> DataFrame:

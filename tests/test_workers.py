@@ -51,3 +51,20 @@ def test_worked_example(spark):
     assert regs == {"w1": 1024, "w2": 512, "w3": 256}
     live = [(r["sweep"], r["live"]) for r in liveness.live_per_sweep(spark, events).orderBy("sweep").collect()]
     assert live[:5] == [(_t(0), 0), (_t(15), 2), (_t(30), 2), (_t(45), 1), (_t(60), 1)]
+
+
+def test_registry_log_is_order_independent_and_replay_safe(spark, root):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from logsignal.streaming.registry import read_registry
+    from logsignal.sources.streams import overwrite_batch
+    events = spark.read.parquet(os.path.join(root, "worker_events.parquet"))
+    parts = events.withColumn("_b", F.pmod(F.xxhash64("entity_id", "ts", "kind"), F.lit(3)))
+    log = tempfile.mkdtemp(prefix="registry-") + "/log"
+    # Batches arrive out of time order, and batch 1 is written twice.
+    for batch_id, part in [(0, 2), (1, 0), (1, 0), (2, 1)]:
+        overwrite_batch(parts.where(F.col("_b") == part).drop("_b"), log, batch_id)
+    assert sorted(read_registry(spark, log).collect()) == sorted(liveness.registry(events).collect())
