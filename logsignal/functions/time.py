@@ -26,3 +26,24 @@ def bucket_start(ts: Column | str, seconds: int) -> Column:
     micros = F.unix_micros(col_of(ts))
     width = seconds * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / 86_400_000_000).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour holding ``ts``."""
+    return bucket_start(ts, 3600)
+
+
+def utc_minute(ts: Column | str) -> Column:
+    """Start of the UTC minute holding ``ts``."""
+    return bucket_start(ts, 60)
+
+
+def utc_text(ts: Column | str, pattern: str) -> Column:
+    """Format a timestamp's UTC wall time with ``pattern``, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, pattern)

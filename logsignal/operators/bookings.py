@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsignal.functions.text import java_string_hash
+from logsignal.functions.time import utc_date
 
 BOOKING_COLUMNS = (
     "booking_id", "booked_at", "updated_at", "flight_no", "travel_date", "fare", "currency", "seats",
@@ -130,7 +131,7 @@ def route_moving_revenue(routed: DataFrame, days: int = 7) -> DataFrame:
     The window runs over one row per (route, day), so a popular route's
     partition holds its number of days, not its bookings.
     """
-    daily = (routed.groupBy("origin", "dest", F.to_date("booked_at").alias("day"))
+    daily = (routed.groupBy("origin", "dest", utc_date("booked_at").alias("day"))
              .agg(F.sum("fare").alias("day_revenue")))
     w = (Window.partitionBy("origin", "dest").orderBy(F.unix_date("day"))
          .rangeBetween(-(days - 1), 0))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsignal.functions.time import utc_hour
 from logsignal.session import materialize
 
 SWEEP_SECONDS = 15
@@ -188,7 +189,7 @@ def heartbeat_gaps(events: DataFrame) -> DataFrame:
     hours from a per-(worker, hour) table, so a busy worker is split by hour.
     """
     beats = (events.where(F.col("kind") == "heartbeat").select("entity_id", "ts").distinct()
-             .withColumn("hour", F.date_trunc("hour", "ts")))
+             .withColumn("hour", utc_hour("ts")))
     in_hour = Window.partitionBy("entity_id", "hour").orderBy("ts")
     local = beats.withColumn("prev_local", F.lag("ts").over(in_hour))
     hourly = beats.groupBy("entity_id", "hour").agg(F.max("ts").alias("hour_max"))

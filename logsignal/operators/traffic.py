@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsignal.functions.time import bucket_start, log_time_to_utc
+from logsignal.functions.time import bucket_start, log_time_to_utc, utc_date, utc_hour, utc_minute
 
 
 
@@ -52,7 +52,7 @@ def hot_client_share(events: DataFrame) -> DataFrame:
     never concentrates raw rows in one task.
     """
     per_client = (with_event_ts(events)
-                  .groupBy(F.to_date("event_ts").alias("day"), "src_ip")
+                  .groupBy(utc_date("event_ts").alias("day"), "src_ip")
                   .agg(F.count(F.lit(1)).alias("n")))
     top = F.min_by(F.struct("src_ip", "n"), F.struct((-F.col("n")).alias("neg"), F.col("src_ip")))
     return (per_client.groupBy("day")
@@ -71,7 +71,7 @@ def late_arrivals(events: DataFrame, late_after_s: int = 600) -> DataFrame:
     delay = (F.unix_micros("timestamp") - F.unix_micros("event_ts")) / 1e6
     return (with_event_ts(events)
             .withColumn("delay_s", delay)
-            .groupBy(F.date_trunc("hour", "event_ts").alias("hour"))
+            .groupBy(utc_hour("event_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count(F.when(F.col("delay_s") > late_after_s, F.lit(1))).alias("late_events"),
                  F.max("delay_s").alias("max_delay_s"))
@@ -103,7 +103,7 @@ def sliding_request_windows(events: DataFrame, length: str = "1 hour", slide: st
 def daily_distinct_clients(events: DataFrame) -> DataFrame:
     """Per UTC day: events and the exact number of distinct clients."""
     return (with_event_ts(events)
-            .groupBy(F.to_date("event_ts").alias("day"))
+            .groupBy(utc_date("event_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("src_ip").alias("distinct_clients")))
 
 
@@ -114,7 +114,7 @@ def approx_daily_clients(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     of distinct clients per day.
     """
     return (with_event_ts(events)
-            .groupBy(F.to_date("event_ts").alias("day"))
+            .groupBy(utc_date("event_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("src_ip", rsd).alias("approx_clients")))
 
@@ -154,7 +154,7 @@ def daily_top_clients(events: DataFrame, top: int = 3) -> DataFrame:
     day's partition holds its client count, not its raw events.
     """
     per_client = (with_event_ts(events)
-                  .groupBy(F.to_date("event_ts").alias("day"), "src_ip")
+                  .groupBy(utc_date("event_ts").alias("day"), "src_ip")
                   .agg(F.count(F.lit(1)).alias("events")))
     w = Window.partitionBy("day").orderBy(F.col("events").desc())
     return (per_client.withColumn("rnk", F.rank().over(w).cast("int"))
@@ -205,11 +205,11 @@ def booking_funnel(events: DataFrame, bookings: DataFrame) -> DataFrame:
     Both sides are aggregated to one row per (client, day) before the join.
     """
     log = (with_event_ts(events)
-           .groupBy("src_ip", F.to_date("event_ts").alias("day"))
+           .groupBy("src_ip", utc_date("event_ts").alias("day"))
            .agg(F.count(F.when(F.col("event_type") == "flight_status", F.lit(1))).alias("status_queries"),
                 F.count(F.when(F.col("event_type") == "booking", F.lit(1))).alias("booking_requests")))
     made = (bookings.where(F.col("client_ip").isNotNull())
-            .groupBy(F.col("client_ip").alias("src_ip"), F.to_date("booked_at").alias("day"))
+            .groupBy(F.col("client_ip").alias("src_ip"), utc_date("booked_at").alias("day"))
             .agg(F.count_distinct("booking_id").alias("bookings_made")))
     return (log.join(made, ["src_ip", "day"], "left")
             .select("src_ip", "day", "status_queries", "booking_requests",
@@ -219,7 +219,7 @@ def booking_funnel(events: DataFrame, bookings: DataFrame) -> DataFrame:
 def utc_minute_floods(events: DataFrame, threshold: int = 20) -> DataFrame:
     """Request floods per client and UTC minute of event time: ``flood_minute``, ``n``."""
     return (with_event_ts(events)
-            .groupBy("src_ip", F.date_trunc("minute", "event_ts").alias("flood_minute"))
+            .groupBy("src_ip", utc_minute("event_ts").alias("flood_minute"))
             .agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > threshold))
 
@@ -235,7 +235,7 @@ def flood_bookings(floods: DataFrame, bookings: DataFrame, before_min: int = 5,
     """
     first_versions = (bookings.where((F.col("updated_at") == F.col("booked_at")) & F.col("client_ip").isNotNull())
                       .select("booking_id", "client_ip", "booked_at").distinct())
-    base = F.date_trunc("minute", "booked_at")
+    base = utc_minute("booked_at")
     offsets = F.sequence(F.lit(-after_min), F.lit(before_min))
     candidates = first_versions.select(
         "booking_id", "client_ip", "booked_at",
@@ -267,10 +267,10 @@ def daily_reject_share(rejects: DataFrame, records: DataFrame) -> DataFrame:
     handful of rows.
     """
     keys = ["topic", "partition", "offset"]
-    per_day = (records.select(*keys, F.to_date("timestamp").alias("day")).dropDuplicates(keys)
+    per_day = (records.select(*keys, utc_date("timestamp").alias("day")).dropDuplicates(keys)
                .groupBy("day").agg(F.count(F.lit(1)).alias("records")))
     stamped = rejects.join(records.select(*keys, "timestamp").dropDuplicates(keys), keys)
-    counts = (stamped.groupBy(F.to_date("timestamp").alias("day"), "reason")
+    counts = (stamped.groupBy(utc_date("timestamp").alias("day"), "reason")
               .agg(F.count(F.lit(1)).alias("rejects")))
     return (counts.join(per_day, "day")
             .select("day", "reason", "rejects", (F.col("rejects") / F.col("records")).alias("share")))

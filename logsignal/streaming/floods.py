@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.functions.time import log_time_to_utc
+from logsignal.functions.time import log_time_to_utc, utc_text
 from logsignal.operators.floods import booking_alert_line, request_alert_line
 from logsignal.functions.json import utf8_text
 from logsignal.operators.weblog import (
@@ -91,7 +91,7 @@ def _write_alert_files(alerts: DataFrame, out_dir: str) -> None:
     """Rewrite one text file per touched batch under malware_request/ and malware_booking/."""
     for rule, sub in (("request", REQUEST_DIR), ("booking", BOOKING_DIR)):
         rows = (alerts.where(F.col("rule") == rule)
-                .select(F.date_format("batch_start", "yyyyMMddHHmmss").alias("batch"), "line"))
+                .select(utc_text("batch_start", "yyyyMMddHHmmss").alias("batch"), "line"))
         (rows.repartition("batch").sortWithinPartitions("batch", "line")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").text(f"{out_dir}/{sub}"))
