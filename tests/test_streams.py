@@ -8,7 +8,7 @@ import shutil
 import tempfile
 
 import pytest
-from compare import assert_same_rows
+from compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
 from logsignal.plans import access_sql, streams
@@ -87,3 +87,46 @@ def test_archive_survives_restart_and_compacts_once(spark, root):
     with pytest.raises(Exception):
         floods.compact(spark, f"{out}/archive", f"{out}/compact")
     assert len(glob.glob(f"{out}/compact/*.parquet")) == 1
+
+
+def _event_time_bounds(root):
+    """Per (client, UTC minute): all events and the on-time ones, by brute force.
+
+    An event is on time when its log time is at most ten minutes older than
+    the latest log time among records with an earlier record timestamp.
+    """
+    import datetime as dt
+    sql = access_sql._over_events('SELECT src_ip, "timestamp", event_ts FROM ev WHERE event_ts IS NOT NULL')
+    rows = sorted(duckdb_rows(root, sql)[1], key=lambda r: r[1])
+    total, on_time = {}, {}
+    latest_before, latest_here, current = None, None, None
+    for src_ip, record_ts, event_ts in rows:
+        if record_ts != current:
+            if latest_here is not None:
+                latest_before = latest_here if latest_before is None else max(latest_before, latest_here)
+            current, latest_here = record_ts, None
+        minute = event_ts.replace(second=0, microsecond=0).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        total[(src_ip, minute)] = total.get((src_ip, minute), 0) + 1
+        if latest_before is None or event_ts >= latest_before - dt.timedelta(minutes=10):
+            on_time[(src_ip, minute)] = on_time.get((src_ip, minute), 0) + 1
+        latest_here = event_ts if latest_here is None else max(latest_here, event_ts)
+    return total, on_time
+
+
+def test_event_time_floods_across_a_restart_stay_within_bounds(spark, root):
+    schema, src, held = _split_source(spark, root)
+
+    def stream(folder):
+        return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(folder))
+
+    out = tempfile.mkdtemp(prefix="etf-restart-")
+    floods.run_event_time_floods(stream(src), f"{out}/w", f"{out}/cp")
+    shutil.move(f"{held}/part2", f"{src}/part2")
+    floods.run_event_time_floods(stream(src), f"{out}/w", f"{out}/cp")
+    got = {(r["src_ip"], r["window_start"]): r["n"] for r in floods.read_event_time_floods(spark, f"{out}/w").collect()}
+    total, on_time = _event_time_bounds(root)
+    for key, n in got.items():
+        assert on_time.get(key, 0) <= n <= total[key], key
+    assert {k for k, v in on_time.items() if v > 20} <= set(got)
+    assert not [k for k in got if total[k] <= 20]
