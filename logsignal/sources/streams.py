@@ -52,15 +52,17 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return stream.repartition(partitions or spark.sparkContext.defaultParallelism)
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                    partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch as partition ``batch_id=<id>`` of ``path``, replacing it on replay.
 
-    A micro-batch re-run after a failure rewrites the same partition instead
-    of adding a second copy, so the folder stays exactly-once.
+    A micro-batch re-run after a failure rewrites the same partitions instead
+    of adding a second copy, so the folder stays exactly-once.  Columns in
+    ``partition_by`` come first in the layout, so readers can prune by them.
     """
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(path))
+     .partitionBy(*partition_by, "batch_id").format(fmt).save(path))
 
 
 def resumed_kafka_stream(spark: SparkSession, brokers: str, topics: str, positions: DataFrame,

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.functions.time import log_time_to_utc, utc_text
+from logsignal.functions.time import log_time_to_utc, utc_date, utc_text
 from logsignal.operators.floods import booking_alert_line, request_alert_line
 from logsignal.functions.json import utf8_text
 from logsignal.operators.weblog import (
@@ -87,8 +87,12 @@ def _latest_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(*key).agg(best.alias("a")).select(*key, "a.event_type", "a.n", "a.line")
 
 
-def _write_alert_files(alerts: DataFrame, out_dir: str) -> None:
-    """Rewrite one text file per touched batch under malware_request/ and malware_booking/."""
+def write_alert_files(alerts: DataFrame, out_dir: str) -> None:
+    """Rewrite one text file per batch under malware_request/ and malware_booking/.
+
+    Only the batch directories present in ``alerts`` are replaced; a batch
+    without alerts gets no directory.
+    """
     for rule, sub in (("request", REQUEST_DIR), ("booking", BOOKING_DIR)):
         rows = (alerts.where(F.col("rule") == rule)
                 .select(utc_text("batch_start", "yyyyMMddHHmmss").alias("batch"), "line"))
@@ -103,20 +107,24 @@ def _alert_batch_writer(spark: SparkSession, out_dir: str, request_threshold: in
     def write(changed: DataFrame, batch_id: int) -> None:
         # The micro-batch feeds several writes; materialize its alerts once so
         # the stateful micro-batch is not recomputed for each of them.
-        new = alerts_of(changed, request_threshold, booking_threshold).persist()
+        new = (alerts_of(changed, request_threshold, booking_threshold)
+               .withColumn("batch_day", utc_date("batch_start")).persist())
         try:
             if new.count() == 0:
                 return
+            # Only the days this micro-batch touched are read back from the log.
+            days = [r[0] for r in new.select("batch_day").distinct().collect()]
             touched = new.select("batch_start").distinct()
-            known = new
+            known = new.select(*ALERT_COLUMNS)
             try:
-                earlier = spark.read.parquet(log_path).select(*ALERT_COLUMNS)
-                known = new.unionByName(earlier.join(touched, "batch_start", "left_semi"))
+                earlier = (spark.read.parquet(log_path).where(F.col("batch_day").isin(days))
+                           .select(*ALERT_COLUMNS))
+                known = known.unionByName(earlier.join(touched, "batch_start", "left_semi"))
             except Exception as missing:
                 if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
                     raise
-            _write_alert_files(_latest_alerts(known), out_dir)
-            overwrite_batch(new, log_path, batch_id)
+            write_alert_files(_latest_alerts(known), out_dir)
+            overwrite_batch(new, log_path, batch_id, partition_by=("batch_day",))
         finally:
             new.unpersist()
 
