@@ -66,3 +66,26 @@ def test_per_trigger_floods_miss_a_split_burst(spark):
     # Two requests per trigger never exceed 2; each trigger's two bookings exceed 1.
     assert alerts.where(F.col("rule") == "request").count() == 0
     assert sorted(r["batch_id"] for r in alerts.where(F.col("rule") == "booking").collect()) == [0, 1]
+
+
+def test_resume_replay_stream_matches_batch(spark, root):
+    import os
+
+    from logsignal.sources.sinks import console_preview
+    from logsignal.sources.streams import resume_replay, table_stream
+    records = spark.read.parquet(os.path.join(root, "access_records.parquet"))
+    marks = spark.read.parquet(os.path.join(root, "offset_marks.parquet"))
+    out = tempfile.mkdtemp(prefix="resume-")
+    q = (resume_replay(table_stream(spark, root, "access_records"), marks).writeStream.format("parquet")
+         .option("path", f"{out}/read").option("checkpointLocation", f"{out}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{out}/read")
+    want = messages.resume_from_offsets(records, marks)
+    key = ["topic", "partition", "offset"]
+    assert got.count() == want.count() == got.select(*key).distinct().count()
+    assert got.select(*key).subtract(want.select(*key)).count() == 0
+    preview = console_preview(table_stream(spark, root, "score_records").select("offset"), rows=3)
+    q = preview.trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] > 0
