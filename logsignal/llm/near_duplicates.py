@@ -223,14 +223,18 @@ def _pairs_between_groups(members: DataFrame, parts: DataFrame, similarity: floa
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
-def _matching(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose alignment reaches ``similarity``; each text is read once, from the row with its smallest id."""
-    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(nodes.select("node", F.col("id").alias("first_id")), "node"))
+def text_sequences(wanted: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, runs`` for the text nodes of ``wanted``: their word runs, read from the row with the text's smallest id."""
+    wanted = wanted.select("node").distinct().join(nodes.select("node", F.col("id").alias("first_id")), "node")
     rows = rows.withColumn("node", text_node("text"))
     texts = (rows.join(wanted, (rows["node"] == wanted["node"]) & rows["id"].eqNullSafe(wanted["first_id"]))
              .select(wanted["node"], _sequence("text").alias("runs")))
-    texts = saved(texts.groupBy("node").agg(F.first("runs").alias("runs")), "near-duplicate-texts")
+    return saved(texts.groupBy("node").agg(F.first("runs").alias("runs")), "text-sequences")
+
+
+def _matching(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose alignment reaches ``similarity``."""
+    texts = text_sequences(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), rows, nodes)
     return (pairs.join(texts.select(F.col("node").alias("a"), F.col("runs").alias("left")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("runs").alias("right")), "b")
             .where(_alignment("left", "right", F.lit(similarity)) >= similarity).select("a", "b"))

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.llm import decontamination, near_duplicates, packing, personal_data, quality, toxicity
+from logsignal.llm import (
+    decontamination, embeddings, near_duplicates, packing, passages, personal_data, quality, token_counts, toxicity,
+)
 from logsignal.llm.labelled import held_out, labelled_sample
 from logsignal.llm.tokens import Tokens
 from logsignal.sources.tables import read_table
@@ -27,6 +29,16 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_scores(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
 
 
+def edited_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document before and after its repeated lines are cut, without encoding the whole text again."""
+    return token_counts.edited_token_counts(read_table(spark, root, "documents"), Tokens(spark))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its number of links at cosine 0.9 or more, and the group that links reach."""
+    return embeddings.similar_vectors(read_table(spark, root, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens: one row for each piece with its place."""
     return packing.packed_sequences(read_table(spark, root, "documents"), Tokens(spark))
@@ -40,6 +52,11 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", f"{name}.*")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of 50 words or more that a document shares with another one."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row for each document: ``doc_id, group_id, kept``; a group is named by the smallest id in it, which is kept."""
     return near_duplicates.grouped_documents(read_table(spark, root, "documents"))

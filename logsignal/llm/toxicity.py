@@ -21,11 +21,10 @@ from logsignal.llm.frames import checkpointed, free_name
 from logsignal.llm.words import chunks, mix, prefixes, split_words
 
 FEATURE_BITS = 20
-PREFIX_BYTES = (4, 5)
-MAX_FEATURES = 4096
-# A feature is used if it is in this many texts of the sample, and its log odds are this many standard errors from even.
-MIN_TEXTS, MIN_ERRORS = 5, 5.0
-RIDGE = 0.01
+PREFIX_BYTES = (4, 6, 8)
+# The features that tell toxic texts from others best, by a likelihood ratio test, of those in at least so many texts.
+MAX_FEATURES, MIN_TEXTS = 1500, 3
+RIDGE = 0.3
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +131,11 @@ def fit_toxicity(sample: DataFrame, max_features: int = MAX_FEATURES) -> Ordinal
         return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.array([np.inf if not bad else -np.inf]))
     counts = (sets.select(F.explode("f").alias("feature"), toxic.alias("bad")).groupBy("feature")
               .agg(F.sum("bad").alias("a"), F.sum(1 - F.col("bad")).alias("b")).where(F.col("a") + F.col("b") >= MIN_TEXTS))
-    odds = F.log((F.col("a") + 0.5) / (bad - F.col("a") + 0.5)) - F.log((F.col("b") + 0.5) / (good - F.col("b") + 0.5))
-    error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    chosen = (counts.select("feature", odds.alias("odds"), (odds / error).alias("z")).where(F.abs("z") >= MIN_ERRORS)
-              .orderBy(F.desc(F.abs("z")), "feature").limit(max_features).collect())
+    a, b, rows = F.col("a"), F.col("b"), F.col("a") + F.col("b")
+    surplus = lambda n, share: F.when(n > 0, n * F.log(n / (rows * share))).otherwise(0.0)
+    odds = F.log((a + 0.5) / (bad - a + 0.5)) - F.log((b + 0.5) / (good - b + 0.5))
+    chosen = (counts.select("feature", odds.alias("odds"), (surplus(a, bad / (bad + good)) + surplus(b, good / (bad + good))).alias("g"))
+              .orderBy(F.desc("g"), "feature").limit(max_features).collect())
     odds_of = {r["feature"]: r["odds"] for r in chosen}
     features = np.array(sorted(odds_of), np.int64)
     wanted = F.array(*[F.lit(int(x)) for x in features]).cast("array<int>")
