@@ -145,18 +145,19 @@ def fit_spans(examples: list[tuple[str, list[tuple[int, int, int]]]], rounds: in
     """Weights (features by kinds) that make the marked spans of short texts likely, by stochastic gradient steps.
 
     Each step takes the difference between the marked spans and the spans
-    expected under the model, which forward and backward sums give.
+    expected under the model, which forward and backward sums give.  Texts that
+    look the same to the model, such as numbers of one layout, count once.
     """
     weights = np.zeros((_FEATURES, len(KINDS)))
-    ready = []
+    ready = {}
     for text, marked in examples:
         atoms, spans, x = _spans_of(text)
         place = {(atoms[i][0], atoms[j - 1][1]): k for k, (i, j) in enumerate(spans)}
         gold = [(place[s, e], kind) for kind, s, e in marked if (s, e) in place]
         if len(gold) == len(marked) and atoms:
-            ready.append((len(atoms), spans, x, gold))
+            ready[x.tobytes(), tuple(gold)] = (len(atoms), spans, x, gold)
     for step in range(rounds):
-        for n, spans, x, gold in ready:
+        for n, spans, x, gold in ready.values():
             scores = x @ weights
             gains = np.logaddexp.reduce(scores, axis=1).tolist()
             ahead, behind = [0.0] + [-np.inf] * n, [-np.inf] * n + [0.0]
