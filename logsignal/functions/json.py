@@ -35,13 +35,16 @@ def json_object_variant(text: Column | str) -> Column:
     """Parse text as one JSON object; null unless it is exactly one object.
 
     A JSON value is an object when its first non-blank character is ``{``;
-    ``try_parse_json`` stops after the first complete value, so the text must
-    also end with the object's closing brace (no trailing junk).
+    ``try_parse_json`` stops after the first complete value, so nothing may
+    follow the object: either its closing brace is the text's first one, or the
+    text is also valid as the only item of an array and as the value of a field.
     """
     text = col_of(text)
     parsed = F.call_function("try_parse_json", text)
     bare = F.btrim(text, F.lit(_JSON_BLANKS))
-    return F.when(bare.startswith("{") & bare.endswith("}"), parsed)
+    inside = lambda before, after: F.call_function("try_parse_json", F.concat(F.lit(before), text, F.lit(after))).isNotNull()
+    alone = (F.instr(bare, "}") == F.length(bare)) | (inside("[", "]") & inside('{"k":', "}"))
+    return F.when(bare.startswith("{") & bare.endswith("}") & alone, parsed)
 
 
 def variant_field_type(variant: Column, field: str) -> Column:

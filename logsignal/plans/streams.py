@@ -26,7 +26,7 @@ def processing_time_floods(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "processing-time-floods")
     floods.run_processing_time_floods(spark, table_stream(spark, root, "access_records"), f"{folder}/out",
                                       f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/out/alerts")
+    return floods.read_processing_time_floods(spark, f"{folder}/out")
 
 
 def event_time_floods(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.sources.tables import table_path
+from logsignal.sources.tables import is_folder, table_path
+
+# How far behind the newest record one may come and still count.  It is longer
+# than the message log keeps records, so none that can still arrive is dropped.
+LATENESS = "30 days"
 
 
 def kafka_stream(spark: SparkSession, brokers: str, topics: str, starting_offsets: str = "earliest",
@@ -23,8 +27,7 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: str, starting_offset
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topics)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
@@ -44,11 +47,12 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     parse runs on every core, as it does on a topic with many partitions.
     """
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    stream = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("maxFilesPerTrigger", str(max_files_per_trigger))
-              .parquet(root.rstrip("/")))
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
+    if is_folder(spark, path):
+        stream = reader.parquet(path)
+    else:  # a file stream watches a folder, so a single file is picked out by its name
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
     return stream.repartition(partitions or spark.sparkContext.defaultParallelism)
 
 
@@ -76,7 +80,7 @@ def resumed_kafka_stream(spark: SparkSession, brokers: str, topics: str, positio
     return kafka_stream(spark, brokers, topics, starting_offsets_json(positions, partitions), max_offsets_per_trigger)
 
 
-def resume_replay(records: DataFrame, positions: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def resume_replay(records: DataFrame, positions: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Records of a replayed stream at or after their partition's stored position, each once.
 
     The position table is small (one row per partition) and joins the stream

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +21,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return parquet_scan(spark, table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of files rather than as one file."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job wrote to ``path``; without rows if it never had anything to write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder: ``value string``."""
     return spark.read.text(path)

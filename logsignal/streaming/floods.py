@@ -10,14 +10,15 @@
     replayed micro-batch rewrites the same files and partitions.
 
 ``event_time_floods``
-    Request floods per client and UTC minute of the log time, with ten
-    minutes of allowed lateness, counted across micro-batches in state.
+    Request floods per client and UTC minute of the log time, counted across
+    micro-batches in state.
 
 ``archive_events``
     Parsed events appended to a Parquet folder by the exactly-once file sink.
 
 All of them drop redelivered copies with ``dropDuplicatesWithinWatermark``
-on the record key, so state stays bounded, and quarantine unreadable records
+on the record key, so state stays bounded by how long the message log keeps
+records, and quarantine unreadable records
 through a separate append-only query instead of failing a batch.
 """
 
@@ -32,14 +33,15 @@ from logsignal.functions.json import utf8_text
 from logsignal.operators.weblog import (
     BAD_ENVELOPE, BAD_LINE, ENVELOPE_OK, EVENT_COLUMNS, RECORD_KEY, parse_access_records, usable_event,
 )
-from logsignal.sources.streams import overwrite_batch
+from logsignal.sources.streams import LATENESS, overwrite_batch
+from logsignal.sources.tables import read_output
 
 REQUEST_DIR = "malware_request"
 BOOKING_DIR = "malware_booking"
 ALERT_COLUMNS = ["rule", "batch_start", "src_ip", "minute_key", "event_type", "n", "line"]
 
 
-def stream_events(records: DataFrame, lateness: str = "10 minutes", extra: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+def stream_events(records: DataFrame, lateness: str = LATENESS, extra: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Parsed events of a record stream, each record once within the watermark on record time."""
     parsed = parse_access_records(records.select(*RECORD_KEY, "timestamp", "value"))
     cols = list(dict.fromkeys([*EVENT_COLUMNS, *extra]))
@@ -48,7 +50,7 @@ def stream_events(records: DataFrame, lateness: str = "10 minutes", extra: tuple
             .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
 
 
-def stream_rejects(records: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def stream_rejects(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Unreadable records of a record stream with their reason, each once within the watermark."""
     parsed = parse_access_records(records.select(*RECORD_KEY, "timestamp", "value"))
     reason = (F.when(F.col("envelope") == BAD_ENVELOPE, F.lit(BAD_ENVELOPE))
@@ -193,7 +195,13 @@ def run_processing_time_floods(spark: SparkSession, records: DataFrame, out_dir:
     return q
 
 
-def event_time_counts(records: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def read_processing_time_floods(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts written so far, with the micro-batch that raised them."""
+    return read_output(spark, f"{out_dir}/alerts", "rule string, batch_start timestamp, src_ip string, minute_key string, "
+                                                   "event_type string, n bigint, line string, batch_id bigint")
+
+
+def event_time_counts(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming counts per client and UTC minute of log time, within the allowed lateness."""
     parsed = parse_access_records(records.select(*RECORD_KEY, "timestamp", "value"))
     events = (parsed.where(usable_event(parsed))
@@ -206,7 +214,7 @@ def event_time_counts(records: DataFrame, lateness: str = "10 minutes") -> DataF
             .select("src_ip", F.col("w.start").alias("window_start"), "n"))
 
 
-def run_event_time_floods(records: DataFrame, out_dir: str, checkpoint: str, lateness: str = "10 minutes",
+def run_event_time_floods(records: DataFrame, out_dir: str, checkpoint: str, lateness: str = LATENESS,
                           available_now: bool = True):
     """Keep per-minute counts in checkpointed state; each micro-batch logs the windows it changed."""
     w = (event_time_counts(records, lateness).writeStream.outputMode("update")
@@ -220,7 +228,7 @@ def run_event_time_floods(records: DataFrame, out_dir: str, checkpoint: str, lat
 
 def read_event_time_floods(spark: SparkSession, out_dir: str, threshold: int = 20) -> DataFrame:
     """Windows above the threshold, from the latest logged count of each (client, minute)."""
-    log = spark.read.parquet(out_dir)
+    log = read_output(spark, out_dir, "src_ip string, window_start timestamp, n bigint, batch_id bigint")
     latest = log.groupBy("src_ip", "window_start").agg(F.max_by("n", "batch_id").alias("n"))
     return latest.where(F.col("n") > threshold)
 

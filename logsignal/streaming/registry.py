@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logsignal.operators.liveness import registry
 from logsignal.sources.streams import overwrite_batch
+from logsignal.sources.tables import read_output
 
 EVENT_COLUMNS = ["entity_id", "kind", "ts", "memory", "cores"]
 
@@ -32,4 +33,5 @@ def run_registry_log(events: DataFrame, log: str, checkpoint: str, available_now
 
 def read_registry(spark: SparkSession, log: str) -> DataFrame:
     """The registry over everything logged so far."""
-    return registry(spark.read.parquet(log).select(*EVENT_COLUMNS))
+    return registry(read_output(spark, log, "entity_id string, kind string, ts timestamp, memory int, cores int")
+                    .select(*EVENT_COLUMNS))
