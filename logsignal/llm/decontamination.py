@@ -126,7 +126,7 @@ def _matches(texts: pa.Array, items: Items, min_score: float) -> pa.Array:
         fresh[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > length[1:])
         groups = np.flatnonzero(fresh)
         found: dict[int, dict[int, tuple]] = {}
-        for g, over in zip(groups, np.append(groups[1:], len(text)), strict=True):
+        for g, over in zip(groups, np.append(groups[1:], len(text))[:len(groups)], strict=True):
             t, i, n = int(text[g]), int(item[g]), int(length[g])
             a = max(int(words.first[t]), int(begin[g]) - n // 2)
             b = min(int(words.first[t + 1]), int(begin[over - 1]) + n + n // 2)
