@@ -225,11 +225,12 @@ def _pairs_between_groups(members: DataFrame, parts: DataFrame, similarity: floa
 
 def text_sequences(wanted: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, runs`` for the text nodes of ``wanted``: their word runs, read from the row with the text's smallest id."""
-    wanted = wanted.select("node").distinct().join(nodes.select("node", F.col("id").alias("first_id")), "node")
-    rows = rows.withColumn("node", text_node("text"))
-    texts = (rows.join(wanted, (rows["node"] == wanted["node"]) & rows["id"].eqNullSafe(wanted["first_id"]))
-             .select(wanted["node"], _sequence("text").alias("runs")))
-    return saved(texts.groupBy("node").agg(F.first("runs").alias("runs")), "text-sequences")
+    # One key for text and id: repeated rows then meet in the partitions that the join has made.
+    key = F.xxhash64("node", "id").alias("key")
+    wanted = wanted.select("node").distinct().join(nodes.select("node", "id"), "node").select(key, "node")
+    rows = rows.withColumn("node", text_node("text")).select(key, "text")
+    texts = rows.join(wanted, "key").select("key", "node", _sequence("text").alias("runs"))
+    return saved(texts.groupBy("key").agg(F.first("node").alias("node"), F.first("runs").alias("runs")).select("node", "runs"), "text-sequences")
 
 
 def _matching(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
