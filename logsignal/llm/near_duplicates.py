@@ -11,7 +11,10 @@ the band that the threshold leaves, is at least ``similarity`` of their union.
 Copies of one text are one node from the start, however many there are.  Within
 a bucket of candidates, every node is first aligned with one hub, the node that
 shares most sketches; only nodes that this leaves in different groups are then
-aligned with each other.  No link between groups is skipped.
+aligned with each other.  A family of edited copies may hold very many texts
+that are alike, but not enough for a match: a bitmap of each text's runs tells
+how many runs the other one lacks at least, which rules nearly all of those
+pairs out before they are made.  No link between groups is skipped.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ SIMILARITY = 0.8
 # At similarity 0.8, a sketch of 5 runs agrees with probability 0.8 ** 5, and one of 16 does in 998 of 1,000 cases.
 SKETCHES = 16
 SKETCH_RUNS = 5
+# Bits of the map of a text's runs, in 64-bit words.  Texts of over 1,000 runs fill it up, and it rules out less.
+MAP_WORDS = 32
+# Nodes of a bucket that one task compares with as many others; larger buckets are split into blocks.
+BLOCK_NODES = 1000
 
 _SEEDS = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -85,21 +92,30 @@ def order_sketches(runs: Shingles, count: int = SKETCHES, take: int = SKETCH_RUN
     return out
 
 
-_PROFILE = pa.struct([("runs", pa.int32()), ("sketches", pa.list_(pa.int64()))])
+def run_maps(runs: Shingles) -> np.ndarray:
+    """For each text, ``MAP_WORDS`` words with one bit set for every labelled run; several runs may share a bit."""
+    texts = len(runs.first) - 1
+    bits = np.zeros((texts, MAP_WORDS * 64), np.uint8)
+    bits[runs.text, (labelled(runs) % np.uint64(MAP_WORDS * 64)).astype(np.int64)] = 1
+    return np.packbits(bits, axis=1, bitorder="little").view("<i8")
+
 
+_PROFILE = pa.struct([("runs", pa.int32()), ("sketches", pa.list_(pa.int64())), ("map", pa.list_(pa.int64()))])
 
-@F.arrow_udf(T.StructType().add("runs", T.IntegerType()).add("sketches", T.ArrayType(T.LongType())))
+
+@F.arrow_udf(T.StructType().add("runs", T.IntegerType()).add("sketches", T.ArrayType(T.LongType())).add("map", T.ArrayType(T.LongType())))
 def _profile(texts: pa.Array) -> pa.Array:
-    """The number of word runs of each text, and its sketches; none for a text without words."""
+    """The number of word runs of each text, its sketches (none for a text without words), and the map of its runs."""
     parts = []
     for part in chunks(texts):
         runs = shingles(split_words(part), SHINGLE_WORDS)
         sizes = np.diff(runs.first)
         sketches = order_sketches(runs)[sizes > 0].astype(np.int64)
         offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, SKETCHES, 0))]).astype(np.int32)
+        each = np.arange(len(sizes) + 1, dtype=np.int32) * MAP_WORDS
         parts.append(pa.StructArray.from_arrays(
-            [pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(sketches.ravel()))],
-            fields=list(_PROFILE)))
+            [pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(sketches.ravel())),
+             pa.ListArray.from_arrays(pa.array(each), pa.array(run_maps(runs).ravel()))], fields=list(_PROFILE)))
     return pa.concat_arrays(parts)
 
 
@@ -182,13 +198,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiled = rows.select("id", text_node("text").alias("node"), _profile("text").alias("p"))
     nodes = saved(profiled.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("p").alias("p"))
-                  .select("node", "id", "copies", "p.runs", "p.sketches"), "near-duplicate-nodes")
+                  .select("node", "id", "copies", "p.*"), "near-duplicate-nodes")
     members = nodes.where("runs > 0").select("node", "runs", F.explode("sketches").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpointed(members.join(shared, "bucket"))
     first = checkpointed(_hub_pairs(members, similarity))
     links = checkpointed(_matching(first, rows, nodes, similarity))
-    rest = checkpointed(_pairs_between_groups(members, connected_components(links), similarity).join(first, ["a", "b"], "left_anti"))
+    rest = checkpointed(_pairs_between_groups(members, nodes, connected_components(links), similarity).join(first, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         links = links.union(_matching(rest, rows, nodes, similarity))
     parts = connected_components(links)
@@ -213,14 +229,39 @@ def _hub_pairs(members: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
-def _pairs_between_groups(members: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of nodes that share a bucket but no group yet."""
-    placed = members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = placed.where("size > 2").join(split, "bucket").select("bucket", "node", "runs", "part")
-    other = placed.select("bucket", F.col("node").alias("other"), F.col("runs").alias("other_runs"), F.col("part").alias("other_part"))
-    return (placed.join(other, "bucket").where("part < other_part").where(_alike_in_size(similarity))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+def _pairs_between_groups(members: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of nodes that share a bucket but no group yet, unless their maps show that they can't match."""
+    placed = members.where("size > 2").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    split = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"))
+             .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks")))
+    placed = (placed.join(split, "bucket").join(nodes.select("node", "map"), "node")
+              .select("bucket", "node", "runs", "part", "map", F.expr("pmod(node, blocks)").alias("block"), "blocks"))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+
+    def close(key: tuple, table: pa.Table) -> pa.Table:
+        low, high = key[1].as_py(), key[2].as_py()
+        node, runs, part, block = (table[c].to_numpy() for c in ("node", "runs", "part", "block"))
+        maps = table["map"].combine_chunks().flatten().to_numpy().reshape(-1, MAP_WORDS)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = [right[:0]]
+        first = [right[:0]]
+        for x in left:
+            near = right[(part[right] != part[x]) & ((right > x) | (low != high))]
+            near = near[most_common_runs(maps[x], runs[x], maps[near], runs[near]) * (1 + similarity) + 1e-6 >= similarity * (runs[x] + runs[near])]
+            found.append(near)
+            first.append(np.full(len(near), x))
+        a, b = node[np.concatenate(first)], node[np.concatenate(found)]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return (paired.groupBy("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .applyInArrow(close, "a long, b long").distinct())
+
+
+def most_common_runs(one: np.ndarray, runs: int, others: np.ndarray, other_runs: np.ndarray) -> np.ndarray:
+    """Bounds on the runs that a text has in common with others: a bit that only one map has is a run that the other text lacks."""
+    lacking = np.bitwise_count((one & ~others).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    lacked = np.bitwise_count((others & ~one).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return np.minimum(runs - lacking, other_runs - lacked)
 
 
 def text_sequences(wanted: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:

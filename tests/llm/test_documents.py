@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import ODD_TEXTS, prose
 from tokenizers import Tokenizer
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from logsignal.llm import decontamination, near_duplicates, packing, passages, personal_data, quality, token_counts, toxicity
 from logsignal.llm.tokens import Tokens
+from logsignal.llm.words import shingles, split_words
 
 
 def edited(text: str, *places: int) -> str:
@@ -36,6 +38,30 @@ def test_near_duplicates_group_copies_and_edits_only(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_a_family_of_edited_copies_keeps_every_link(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 7)
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(60):
+        words = prose(1).split()
+        for p in rng.choice(120, rng.integers(1, 5), replace=False):
+            words[p] = f"edit{i}"
+        texts.append(" ".join(words))
+    runs = shingles(split_words(pa.array(texts)), near_duplicates.SHINGLE_WORDS)
+    maps, sizes = near_duplicates.run_maps(runs), np.diff(runs.first)
+    parts = np.split(runs.hash, runs.first[1:-1])
+    group = list(range(60))
+    for i in range(60):
+        bounds = near_duplicates.most_common_runs(maps[i], sizes[i], maps, sizes)
+        for j in range(i):
+            assert bounds[j] >= len(np.intersect1d(parts[i], parts[j]))
+            if near_duplicates.banded_similarity(parts[i], parts[j]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 60
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicates.grouped_documents(documents(texts)).collect()} == dict(enumerate(group))
+
+
 def test_banded_similarity_is_the_common_subsequence():
     rng = np.random.default_rng(5)
     for _ in range(200):
