@@ -270,8 +270,9 @@ def text_sequences(wanted: DataFrame, rows: DataFrame, nodes: DataFrame) -> Data
     key = F.xxhash64("node", "id").alias("key")
     wanted = wanted.select("node").distinct().join(nodes.select("node", "id"), "node").select(key, "node")
     rows = rows.withColumn("node", text_node("text")).select(key, "text")
-    texts = rows.join(wanted, "key").select("key", "node", _sequence("text").alias("runs"))
-    return saved(texts.groupBy("key").agg(F.first("node").alias("node"), F.first("runs").alias("runs")).select("node", "runs"), "text-sequences")
+    # Grouped before the Python step, which would hide the join's partitioning and cost another shuffle.
+    texts = rows.join(wanted, "key").groupBy("key").agg(F.first("node").alias("node"), F.first("text").alias("text"))
+    return saved(texts.select("node", _sequence("text").alias("runs")), "text-sequences")
 
 
 def _matching(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
