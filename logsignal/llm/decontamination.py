@@ -1,14 +1,14 @@
 """Find benchmark items inside training documents, also when edited or paraphrased.
 
-Rare runs of words seed the search: every benchmark item looks for the half of
-its three-word runs that the corpus uses least.  Where a document has such a
-run, the words around it are aligned with the whole item by Smith-Waterman
-local alignment.  The score is the alignment's share of a perfect one, so a
-verbatim passage scores 1 and a passage with a few words changed, added or
-left out slightly less.
-
-Counts of the runs cover all documents.  An item always keeps half of its own
-runs, so a passage that leaked into very many documents is still found.
+Runs of three words seed the search.  Where a document has any such run of a
+benchmark item, the words around it are aligned with the whole item by
+Smith-Waterman local alignment.  The score is the alignment's share of a
+perfect one, so a verbatim passage scores 1 and a passage with words changed,
+added or left out less.
+
+Common phrases seed too, as edits may leave an item nothing else.  Most of them
+stand among other words: where the surroundings have too few of the item's
+words to reach the score, nothing is aligned.
 """
 
 from __future__ import annotations
@@ -55,18 +55,11 @@ class Items:
         words = split_words(pa.array(texts, pa.string()))
         runs = shingles(words, SEED_WORDS)
         order = np.argsort(runs.hash, kind="stable")
-        return cls(ids, words.hash, words.first, *_with_filter(
-            runs.hash[order], runs.text[order], (runs.word - words.first[runs.text])[order]))
-
-    def rare_half(self, counts: np.ndarray) -> Items:
-        """Keep each item's seeds up to its median corpus count."""
-        order = np.lexsort((counts, self.seed_item))
-        items = self.seed_item[order]
-        begin = np.searchsorted(items, items)
-        size = np.searchsorted(items, items, "right") - begin
-        median = counts[order][begin + (size - 1) // 2]
-        keep = np.sort(order[counts[order] <= median])
-        return Items(self.ids, self.words, self.first, *_with_filter(self.seed[keep], self.seed_item[keep], self.seed_word[keep]))
+        seed = runs.hash[order]
+        # A table of the seeds' first 22 bits rules out most runs of a corpus at once.
+        table = np.zeros(1 << 22, bool)
+        table[(seed >> np.uint64(42)).astype(np.int64)] = True
+        return cls(ids, words.hash, words.first, seed, runs.text[order], (runs.word - words.first[runs.text])[order], table)
 
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Places in ``hashes`` that equal a seed."""
@@ -77,13 +70,6 @@ class Items:
         return at[self.seed[near] == hashes[at]]
 
 
-def _with_filter(seed: np.ndarray, item: np.ndarray, word: np.ndarray) -> tuple:
-    """The seeds with a table of their first 22 bits, which rules out most runs of a corpus at once."""
-    table = np.zeros(1 << 22, bool)
-    table[(seed >> np.uint64(42)).astype(np.int64)] = True
-    return seed, item, word, table
-
-
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Smith-Waterman: the best score as a share of a verbatim copy's, and the passage's words that it spans."""
     n, m = len(item), len(passage)
@@ -130,7 +116,11 @@ def _matches(texts: pa.Array, items: Items, min_score: float) -> pa.Array:
             t, i, n = int(text[g]), int(item[g]), int(length[g])
             a = max(int(words.first[t]), int(begin[g]) - n // 2)
             b = min(int(words.first[t + 1]), int(begin[over - 1]) + n + n // 2)
-            score, start, span = local_alignment(items.words[items.first[i]:items.first[i + 1]], words.hash[a:b])
+            whole, passage = items.words[items.first[i]:items.first[i + 1]], words.hash[a:b]
+            # The share of the item's words that the passage has is the most that an alignment can score.
+            if np.count_nonzero(np.isin(whole, passage)) / n < min_score:
+                continue
+            score, start, span = local_alignment(whole, passage)
             if score >= min_score and score > found.setdefault(t, {}).get(i, (0,))[0]:
                 found[t][i] = (score, a + start - int(words.first[t]), span)
         rows += [[{"item": i, "score": s, "first_word": w, "words": n} for i, (s, w, n) in sorted(found.get(t, {}).items())]
@@ -153,25 +143,6 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str):
         yield Items.of(ids, texts)
 
 
-def _corpus_counts(texts: DataFrame, sent, seeds: int) -> np.ndarray:
-    """How often the corpus has each seed of a block: one partial sum per task, added up before they are returned."""
-    def count(batches):
-        items = sent.value
-        total = np.zeros(len(items.seed), np.int64)
-        for batch in batches:
-            for part in chunks(batch.column(0)):
-                hashes = shingles(split_words(part), SEED_WORDS).hash
-                found = np.searchsorted(items.seed, hashes[items.hits(hashes)])
-                total += np.bincount(found, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
-
-    counts = np.zeros(seeds, np.int64)
-    for row in texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[row["seed"]] = row["n"]
-    return counts
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id",
                       item_text: str = "text", min_score: float = MIN_SCORE) -> tuple[DataFrame, str]:
     """``docs`` with one more column, and that column's name: the benchmark items found in each text.
@@ -186,11 +157,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     kind = benchmark.schema[item_id].dataType.simpleString()
     out: Column = F.array().cast(f"array<struct<item_id:{kind},score:double,first_word:int,words:int>>")
     for items in _blocks(benchmark, item_id, item_text):
-        every = spark.sparkContext.broadcast(items)
-        counts = _corpus_counts(docs.select(text_col), every, len(items.seed))
-        # Runs of equal hash share one count, which stands at the first of them.
-        rare = spark.sparkContext.broadcast(items.rare_half(counts[np.searchsorted(items.seed, items.seed)]))
-        found = _finder(rare, min_score)(F.col(text_col))
+        found = _finder(spark.sparkContext.broadcast(items), min_score)(F.col(text_col))
         ids = F.from_json(F.lit(json.dumps(items.ids, default=str)), f"array<{kind}>")
         out = F.concat(out, _with_ids(found, ids))
     return docs.withColumn(name, out), name

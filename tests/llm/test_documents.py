@@ -89,6 +89,18 @@ def test_benchmark_items_are_found_also_edited(spark, documents):
     assert clean.columns == documents(texts).columns and clean.count() == len(texts) - 2
 
 
+def test_benchmark_items_are_found_with_many_words_changed(spark, documents):
+    items = [prose(200 + i, 30) for i in range(4)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    places = [(4, 10, 15, 20, 25), (3, 8, 13, 18, 23, 27), (3, 7, 11, 15, 19, 23, 27), (2, 5, 9, 12, 16, 19, 23, 26)]
+    texts = [f"{prose(i)} {edited(item, *p)} {prose(50 + i)}" for i, (item, p) in enumerate(zip(items, places, strict=True))]
+    expected = {(i, i): (60 - 3 * len(p)) / 60 for i, p in enumerate(places)}
+    for docs in (texts, [*texts, *items, *items]):       # alone, and beside verbatim copies
+        found = {(r["doc_id"], r["item_id"]): r["score"] for r in decontamination.contaminated_documents(documents(docs), benchmark).collect()}
+        assert {k: s for k, s in found.items() if k[0] < 4} == pytest.approx(expected)
+        assert len(found) == len(docs)
+
+
 def test_passages_that_documents_share(documents):
     shared = prose(50, 60)
     texts = [f"{prose(1)} {shared} {prose(2)}", f"{shared} {prose(3)}", f"{prose(4)} {edited(shared, 30)}", prose(5), prose(6), prose(6), *ODD_TEXTS]
