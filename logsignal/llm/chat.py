@@ -1,9 +1,10 @@
 """Conversations as training texts of limited length.
 
-Running sums of turn tokens cut a conversation into windows at turn borders.
-Every window starts with the system turn and repeats a little of the history
-before its own turns.  The loss mask covers each assistant turn once, in the
-window where it is new; repeated turns are masked out.
+Running sums of turn tokens cut a conversation into windows at turn borders,
+each as long as the budget allows.  Every window starts with the system turn
+and repeats the latest history before its own turns, so that an answer is never
+without its question if both fit.  The loss mask covers each assistant turn
+once, in the window where it is new; repeated turns are masked out.
 
 The template marks turns with control strings such as ``<|user|>``.  Control
 strings inside texts, also those of other common templates, get a backslash
@@ -16,6 +17,7 @@ import hashlib
 import re
 from urllib.parse import unquote_plus
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +27,8 @@ from logsignal.llm.frames import saved
 from logsignal.llm.tokens import Tokens
 
 WINDOW_TOKENS = 1024
+# History that has precedence over further new turns; more is repeated where the new turns leave room.
 HISTORY_TURNS, HISTORY_TOKENS = 2, 256
-# Tokens that the template adds to a turn, at most.
-TURN_TOKENS = 16
 # Turns whose running sums one task takes; longer conversations are summed in several parts.
 PART_TURNS = 1000
 
@@ -57,6 +58,35 @@ def _running(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.withColumns({n: F.col(n) + F.col(f"_{n}") for n in columns}).drop("_conv", "_part", *[f"_{n}" for n in columns])
 
 
+def window_borders(tokens: np.ndarray, answers: np.ndarray, system: bool, budget: int) -> list[tuple[int, int, int]]:
+    """Cut a conversation: each window's first repeated turn, first new turn, and the turn after its last, from 0.
+
+    ``system`` says that turn 0 is a system turn, which every window has besides.
+    """
+    n = len(tokens)
+    total = np.concatenate([[0], np.cumsum(tokens)])
+    places = np.arange(n)
+    question = np.maximum.accumulate(np.where(answers, -1, places))                     # the latest one up to each turn
+    answer = np.minimum.accumulate(np.where(answers, places, n)[::-1])[::-1]            # the next one from each turn on
+    earliest = lambda end, room: int(np.searchsorted(total, total[end] - room))         # the turns from there to ``end`` fit
+    new = min(n, max(1 + system, int(np.searchsorted(total, budget, "right")) - 1))
+    borders = [(0, 0, new)]
+    room = budget - int(tokens[0]) * system
+    while new < n:
+        over = int(answer[new]) + 1
+        if over > n or total[over] - total[new] > room:
+            over = new + 1
+        wanted = max(new - HISTORY_TURNS, earliest(new, HISTORY_TOKENS))
+        if answers[new] and question[new] >= 0:
+            wanted = min(wanted, int(question[new]))
+        first = min(new, max(wanted, earliest(over, room), int(system)))
+        end = max(new + 1, int(np.searchsorted(total, total[first] + room, "right")) - 1)
+        first = min(first, max(earliest(end, room), int(system)))
+        borders.append((first, new, end))
+        new = end
+    return borders
+
+
 def chat_windows(turns: DataFrame, tokens: Tokens, budget: int = WINDOW_TOKENS) -> DataFrame:
     """``conv_id, window, text, repeated, loss``: formatted windows of ``conv_id, turn, role, text`` rows.
 
@@ -69,33 +99,33 @@ def chat_windows(turns: DataFrame, tokens: Tokens, budget: int = WINDOW_TOKENS)
     """
     @F.arrow_udf(T.LongType())
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(tokens.ids(t.as_py())) + TURN_TOKENS for t in texts], pa.int64())
+        return pa.array([len(tokens.ids(t.as_py())) for t in texts], pa.int64())
+
+    @F.arrow_udf(_PLACES)
+    def cut(conversations: pa.Array) -> pa.Array:
+        rows = []
+        for turns in conversations:
+            sizes, answers, system = (turns.values.field(k).to_numpy(zero_copy_only=False) for k in ("tokens", "answer", "system"))
+            head = [1] if system[0] else []
+            rows.append([{"window": new + 1, "places": (head if first else []) + list(range(first + 1, end + 1))}
+                         for first, new, end in window_borders(sizes, answers, bool(system[0]), budget)])
+        return pa.array(rows, pa.list_(pa.struct([("window", pa.int64()), ("places", pa.list_(pa.int64()))])))
 
     rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("*", F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS).alias("part"), count.asNondeterministic()("text").alias("tokens"))
+    head, body = F.concat(F.lit("<|"), F.url_encode("role"), F.lit("|>\n")), escaped(F.col("text"))
+    rows = rows.select("*", F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS).alias("part"),
+                       count.asNondeterministic()(F.concat(head, body, F.lit(_END))).alias("tokens"))
     rows = saved(rows, "chat-tokens")
-    numbered = _running(rows, {"n": F.lit(1)})
-    system = F.when((F.col("n") == 1) & (F.col("role") == "system"), F.col("tokens")).otherwise(0)
-    heads = numbered.groupBy("conv_id").agg(F.max(system).alias("system")).withColumnRenamed("conv_id", "_conv")
-    room = F.greatest(F.lit(budget - HISTORY_TOKENS) - F.col("system"), F.lit(1))
-    numbered = (numbered.join(heads, F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("_conv").withColumn("room", room)
-                .withColumn("large", (F.col("tokens") > F.col("room") / 2).cast("int")))
-    placed = saved(_running(numbered, {"sum": F.col("tokens"), "larges": F.col("large")}), "chat-turns")
-    # Turns of up to half the room share a window when they start in the same half; longer turns have their own.
-    key = F.struct(F.floor((F.col("sum") - F.col("tokens")) / F.greatest(F.col("room") / 2, F.lit(1))),
-                   2 * F.col("larges") - F.col("large"))
-    windows = placed.groupBy("conv_id", key.alias("k")).agg(F.min("n").alias("window"), F.max("n").alias("last"))
-    windows = windows.select(F.col("conv_id").alias("_conv"), "window", "last")
-    # Places of all turns of a window: the system turn, some history, and its own turns.
-    history = F.sequence(F.greatest(F.col("window") - HISTORY_TURNS, F.lit(1)), F.col("last"))
-    places = windows.select("_conv", "window", F.explode(F.array_distinct(F.concat(F.array(F.lit(1).cast("long")), history))).alias("place"))
+    placed = saved(_running(rows, {"n": F.lit(1)}), "chat-turns")
+    sizes = F.struct("n", "tokens", (F.col("role") == "assistant").alias("answer"), (F.col("role") == "system").alias("system"))
+    windows = placed.groupBy("conv_id").agg(F.array_sort(F.collect_list(sizes)).alias("sizes")).select(
+        F.col("conv_id").alias("_conv"), F.inline(cut("sizes")))
+    places = windows.select("_conv", "window", F.explode("places").alias("place"))
     own = F.col("n") >= F.col("window")
-    kept = own | ((F.col("n") == 1) & (F.col("role") == "system")) | (
-        (F.col("n") >= F.col("window") - HISTORY_TURNS) & (F.col("tokens") <= HISTORY_TOKENS // HISTORY_TURNS))
-    parts = (placed.join(places, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("n") == F.col("place"))).where(kept)
+    parts = (placed.join(places, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("n") == F.col("place")))
              .select("conv_id", "window", "n", own.alias("own"), (own & (F.col("role") == "assistant")).alias("learn"),
-                     F.concat(F.lit("<|"), F.url_encode("role"), F.lit("|>\n")).alias("head"), escaped(F.col("text")).alias("body")))
+                     head.alias("head"), body.alias("body")))
     grouped = parts.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(F.struct("n", "own", "learn", "head", "body"))).alias("t"))
     text = F.array_join(F.transform("t", lambda t: F.concat(t["head"], t["body"], F.lit(_END))), "")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,length:int>>").alias("loss"))
@@ -107,6 +137,9 @@ def chat_windows(turns: DataFrame, tokens: Tokens, budget: int = WINDOW_TOKENS)
     return grouped.select("conv_id", "window", text.alias("text"), repeated.alias("repeated"), masks["loss"].alias("loss"))
 
 
+_PLACES = T.ArrayType(T.StructType().add("window", T.LongType()).add("places", T.ArrayType(T.LongType())))
+
+
 class _Digest:
     """What one conversation's windows say, read in order."""
 

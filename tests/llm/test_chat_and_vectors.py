@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 from conftest import prose
@@ -29,6 +30,33 @@ def test_windows_hold_every_turn_once(spark):
         assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_answers_keep_their_questions_and_windows_are_full(spark):
+    # Made-up turns of many lengths; each says its place, so that it can be found in a window.
+    rng = np.random.default_rng(4)
+    turns = []
+    for conv in range(30):
+        roles = ["system"] * (conv % 2) + ["user", "assistant"] * int(rng.integers(1, 8))
+        turns += [(conv, i, r, f"turn{i}. {prose(100 * conv + i, int(rng.integers(1, 150)))}") for i, r in enumerate(roles)]
+    tokens = Tokens(spark)
+    size = {(c, i): len(tokens.ids(f"<|{r}|>\n{x}<|end|>\n")) for c, i, r, x in turns}
+    windows = {}
+    for w in chat_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), tokens, 1024).collect():
+        held = [int(i) for i in re.findall(r"\|>\nturn(\d+)\.", w["text"])]
+        assert len(tokens.ids(w["text"])) <= 1024 or len(held) <= 1 + w["conv_id"] % 2
+        later = held[1:] if w["conv_id"] % 2 else held
+        assert later == list(range(later[0], later[-1] + 1))        # no gaps
+        windows.setdefault(w["conv_id"], []).append((held, held[w["repeated"]:]))
+    whole = 0
+    for conv, i, role, _ in turns:
+        system = size[conv, 0] if conv % 2 else 0
+        if role == "assistant" and system + size[conv, i - 1] + size[conv, i] <= 1024:
+            assert [i - 1 in held for held, new in windows[conv] if i in new] == [True]
+        if i == 0 and sum(n for (c, _), n in size.items() if c == conv) <= 1024:
+            whole += 1
+            assert len(windows[conv]) == 1
+    assert 0 < whole < 30
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
