@@ -109,6 +109,15 @@ def test_passages_that_documents_share(documents):
     assert (found[0]["first_word"], found[0]["words"]) == (120, 60)
 
 
+def test_passages_are_found_wherever_they_stand(documents):
+    shared = prose(60, 60)
+    texts = [f"{prose(1)} {shared} {prose(2)} {shared} {prose(3)} {edited(shared, 30)} {prose(4)}", f"{prose(5, 33)} {shared} {prose(6)}",
+             f"{prose(7, 9)} {'again ' * 474} {prose(8)}", f"{prose(9, 20)} {'again ' * 90} {prose(10)}"]
+    rows = passages.repeated_passages(documents(texts)).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["words"]) for r in rows) == [
+        (0, 120, 60), (0, 300, 60), (0, 480, 60), (1, 33, 60), (2, 9, 474), (3, 20, 90)]
+
+
 def test_personal_data_patterns_match_plain_regular_expressions():
     # All made up: addresses of reserved domains, and numbers that belong to nobody.
     text = ("mail a.b+c@x.example.org, @no, q@nodot, 10.0.0.255 1.2.3.4.5.6.7.8 300.1.1.1 card 4111 1111 1111 1111 or "
