@@ -62,48 +62,55 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, size: int) -> np.ndarray:
     """Exchange pieces between underfull bins while that raises the sum of squared fills; returns the new bins.
 
     The emptiest bin gives: a piece moves to a bin with room, or one or two of
-    its pieces change places with a shorter one of a fuller bin.  The step that
-    adds most to the other bin is taken.  It ends when no bin can be emptied.
+    its pieces change places with a shorter one of a bin at least as full.  The
+    step that adds most to the other bin is taken.  Every step raises the sum,
+    and an emptied bin stays closed, so the search ends.  Pieces of equal
+    length are interchangeable: a step is looked for among lengths, of which
+    there are at most ``size``, however many pieces there are.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     fewest = -(-int(lengths.sum()) // size)
-    stuck: set[int] = set()
-    while np.count_nonzero(fill) > fewest:
-        givers = [b for b in np.flatnonzero((fill > 0) & (fill < size)).tolist() if b not in stuck]
-        if not givers:
+    waiting = [b for b in np.argsort(fill, kind="stable").tolist() if 0 < fill[b] < size]
+    left = int(np.count_nonzero(fill))
+    for giver in waiting:
+        if left <= fewest:
             break
-        giver = min(givers, key=lambda b: (fill[b], b))
-        room = size - fill
-        room[giver] = 0
-        others = np.flatnonzero((room[bins] > 0) & (fill[bins] >= fill[giver]) & (bins != giver))
-        spare = room[bins[others]]
-        while fill[giver]:
-            own = np.flatnonzero(bins == giver).tolist()
-            offers = [(i,) for i in own] + [(i, j) for k, i in enumerate(own) for j in own[k + 1:]]
-            best = (0, (), -1, -1)
-            for offer in offers:
-                n = int(lengths[list(offer)].sum())
-                if len(offer) == 1:
-                    fits = np.flatnonzero(room >= n)
-                    if len(fits) and n > best[0]:
-                        best = (n, offer, -1, int(fits[np.argmin(room[fits])]))
-                gain = n - lengths[others]
-                gain[gain > spare] = 0
-                if len(gain) and (top := int(gain.argmax())) >= 0 and gain[top] > best[0]:
-                    best = (int(gain[top]), offer, int(others[top]), int(bins[others[top]]))
-            gain, offer, back, taker = best
-            if not gain:
-                stuck.add(giver)
+        while 0 < fill[giver] < size:
+            room = np.where((fill >= fill[giver]) & (fill > 0), size - fill, 0)
+            room[giver] = 0
+            # reach[n]: the longest offer that can replace a piece of length n (or none, at 0) somewhere.
+            others = np.flatnonzero(room[bins])
+            reach = np.zeros(size + 1, np.int64)
+            np.maximum.at(reach, lengths[others], room[bins[others]] + lengths[others])
+            reach[0] = room.max()
+            reach = np.maximum.accumulate(reach)
+            own = np.flatnonzero(bins == giver)
+            own = own[np.argsort(lengths[own], kind="stable")]
+            same = np.flatnonzero(lengths[own][1:] == lengths[own][:-1])
+            twins = {int(lengths[own[k]]): (int(own[k]), int(own[k + 1])) for k in same.tolist()}
+            own = np.delete(own, same + 1).tolist()      # one piece of each length
+            offers = [(i,) for i in own] + [(i, j) for k, i in enumerate(own) for j in own[k + 1:]] + list(twins.values())
+            sums = np.array([int(lengths[list(o)].sum()) for o in offers])
+            back = np.searchsorted(reach, sums)          # shortest length that each offer can replace
+            gain = np.where((back < sums) & (sums <= size), sums - back, 0)
+            gain[len(own):][back[len(own):] == 0] = 0    # two pieces move one after the other
+            top = int(gain.argmax())
+            if not gain[top]:
                 break
-            bins[list(offer)] = taker
-            fill[taker] += gain
-            fill[giver] -= gain
-            room[taker] -= gain
-            if back >= 0:
-                bins[back] = giver
-            others = np.flatnonzero((room[bins] > 0) & (fill[bins] >= fill[giver]) & (bins != giver))
-            spare = room[bins[others]]
+            offer, n = list(offers[top]), int(back[top])
+            if n:
+                fits = others[(lengths[others] == n) & (room[bins[others]] >= gain[top])]
+                piece = int(fits[room[bins[fits]].argmin()])
+                taker = int(bins[piece])
+                bins[piece] = giver
+            else:
+                fits = np.flatnonzero(room >= gain[top])
+                taker = int(fits[room[fits].argmin()])
+            bins[offer] = taker
+            fill[taker] += gain[top]
+            fill[giver] -= gain[top]
+        left -= fill[giver] == 0
     return bins
 
 
