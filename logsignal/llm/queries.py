@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.llm import (
-    decontamination, embeddings, near_duplicates, packing, passages, personal_data, quality, token_counts, toxicity,
+    collocations, decontamination, embeddings, near_duplicates, packing, passages, personal_data, quality, repeats, token_counts, toxicity,
 )
 from logsignal.llm.labelled import held_out, labelled_sample
 from logsignal.llm.tokens import Tokens
@@ -72,3 +72,15 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return marked.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                          listed(F.col(name)).alias("spans"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most tellingly: ``lang, rank, phrase, a, l, r, n, score``."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that the corpus repeats: sizes and a digest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cut, name = repeats.without_repeats(docs, keep_text=False)
+    return cut.select("doc_id", *[f"{name}.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
