@@ -118,14 +118,14 @@ def _single_windows(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
         hashes = Hashes(size)
         for batch in batches:
             data, starts = _bytes_of(batch["data"])
-            for key, at, listed in zip(batch["text_key"].to_pylist(), starts.tolist(), batch["runs"]):
+            for key, at, end, listed in zip(batch["text_key"].to_pylist(), starts.tolist(), starts[1:].tolist(), batch["runs"]):
                 first, count, alone = (f.to_numpy(zero_copy_only=False) for f in listed.values.flatten())
                 places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 alone = np.repeat(alone, count)
                 for block in np.unique(places >> BLOCK_BITS).tolist():
                     here = places >> BLOCK_BITS == block
                     start = block << BLOCK_BITS
-                    sums = hashes.sums(data[at + start:at + start + (1 << BLOCK_BITS) + size - 1])
+                    sums = hashes.sums(data[at + start:min(end, at + start + (1 << BLOCK_BITS) + size - 1)])
                     inside = places[here] - start
                     found = hashes.between(sums, inside, inside + size)
                     yield pa.record_batch({"window": found.view(np.int64), "text_key": np.full(len(found), key),
