@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsignal.llm.frames import free_name, saved
@@ -140,7 +140,7 @@ def repeated_windows(texts: DataFrame, size: int = SIZE) -> DataFrame:
     Equal texts have equal keys, and each of them counts.  Neighbouring rows may touch or overlap.
     """
     runs = saved(_runs(texts, size), "runs")
-    seeds = runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    seeds = saved(runs.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "seeds")
     shared = saved(runs.join(seeds, "seed"), "shared-runs")
     contexts = shared.groupBy("seed", "context", "windows").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "first")).alias("one"))
     contexts = saved(contexts, "run-texts")
@@ -148,9 +148,10 @@ def repeated_windows(texts: DataFrame, size: int = SIZE) -> DataFrame:
 
     mixed = contexts.groupBy("seed").agg(F.count("*").alias("texts"), F.min("n").alias("least")).where("texts > 1 and least = 1").select("seed")
     open_runs = contexts.join(mixed, "seed").select("one.*", "windows", (F.col("n") == 1).alias("alone"))
-    windows = saved(_single_windows(texts, open_runs, size), "windows")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    single = windows.where("alone").join(twice, "window").select("text_key", "first", F.lit(1).alias("windows"))
+    # A run holds at most one of several equal windows, so no window has more than a small part of all rows.
+    same = F.count("*").over(Window.partitionBy("window"))
+    single = (_single_windows(texts, open_runs, size).withColumn("n", same).where("alone and n > 1")
+              .select("text_key", "first", F.lit(1).alias("windows")))
     return whole.select("text_key", "first", "windows").distinct().unionByName(single)
 
 
