@@ -31,7 +31,7 @@ from logsignal.llm.frames import saved
 LONGEST = 5
 PAIR_SLOTS = 1 << 26            # 8 MB as a bitmap, whatever the corpus
 # Text handled at once within a task.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 # A to Z become small letters, characters that end a piece a line feed, and tabs spaces.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\x0d\x09",
                          b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
