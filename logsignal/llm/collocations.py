@@ -8,9 +8,9 @@ of all shorter phrases, because a phrase starts exactly those windows that
 begin with it; its top level is the number of words.
 
 Most windows of a large corpus occur once.  A phrase can only be frequent when
-all its pairs of neighbouring words are, so pairs are counted first, in a table
-of fixed size that adds up pairs with the same hash, and windows end before a
-rare pair.  Pairs that share a slot can only make a window longer than needed,
+all single words, pairs and triples in it are, so these are counted first, in
+tables of fixed size that add up those with the same hash, and windows end before
+a rare one.  Words that share a slot can only make a window longer than needed,
 never shorter: the counts that are reported stay exact at every size.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from logsignal.llm.frames import saved
 
 LONGEST = 5
-PAIR_SLOTS = 1 << 26            # 8 MB as a bitmap, whatever the corpus
+SLOTS = 1 << 26                 # 8 MB as a bitmap, whatever the corpus
 # Text handled at once within a task.
 BLOCK_BYTES = 4 << 20
 # A to Z become small letters, characters that end a piece a line feed, and tabs spaces.
@@ -60,49 +61,61 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 yield lang, *words_of(texts[start:end])
 
 
-def _pair_slots(lang: str, codes: np.ndarray, piece: np.ndarray, words: pa.Array) -> np.ndarray:
-    """Slot of each word and its successor, from 1; 0 where the next word belongs to another piece."""
-    if not len(codes):
-        return np.zeros(0, np.int64)
-    hashed = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-    mixed = hashed[codes[:-1]] * np.uint64(0x9E3779B97F4A7C15) + hashed[codes[1:]] + pd.util.hash_array(np.array([lang], object))[0]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    slots = (mixed >> np.uint64(38)).astype(np.int64) % PAIR_SLOTS + 1
-    return np.append(np.where(piece[1:] == piece[:-1], slots, 0), 0)
+def _reaches(lang: str, codes: np.ndarray, piece: np.ndarray, words: pa.Array, frequent: np.ndarray | None,
+             known: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For windows of 1, 2, ... words: where one starts, and the slots of all of them.
 
-
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """Bitmap of the slots that at least ``least`` pairs of neighbouring words fall into."""
+    A window lies in one piece, and all of up to ``known`` words within it are
+    ``frequent`` by that bitmap.
+    """
+    hashed = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)[codes] if len(codes) else np.zeros(0, np.uint64)
+    mixed = np.full(len(codes), pd.util.hash_array(np.array([lang], object))[0])
+    reached = np.ones(len(codes), bool)
+    for k in range(LONGEST):
+        if k:
+            reached = reached & _shifted(reached, 1) & (_shifted(piece + 1, k) == piece + 1)
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + _shifted(hashed, k)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        slots = (mixed >> np.uint64(38)).astype(np.int64) % SLOTS
+        if k < known:
+            reached &= (frequent[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+        yield reached, slots
+
+
+def _shifted(values: np.ndarray, k: int) -> np.ndarray:
+    """``values`` from ``k`` places on, filled up with zeros."""
+    return np.append(values[k:], np.zeros(min(k, len(values)), values.dtype))
+
+
+def frequent_slots(texts: DataFrame, least: int, lengths: range, frequent: np.ndarray | None = None) -> np.ndarray:
+    """Bitmap of the slots that at least ``least`` windows of ``lengths`` words fall into, and of ``frequent`` shorter ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            slots, n = np.unique(_pair_slots(*block), return_counts=True)
-            yield pa.record_batch({"slot": slots[slots > 0], "n": n[slots > 0]})
+            found = islice(_reaches(*block, frequent, lengths.start - 1), lengths.start - 1, lengths.stop - 1)
+            slots, n = np.unique(np.concatenate([slots[reached] for reached, slots in found]), return_counts=True)
+            yield pa.record_batch({"slot": slots + 1, "n": n})
 
     slots = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     parts = (slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("part"))
              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect())
-    size = 4096                  # bytes in one of Spark's bitmaps
-    bitmap = np.zeros(PAIR_SLOTS // 8, np.uint8)
+    size = 4096                  # bytes in one of Spark's bitmaps, which count from 1
+    bitmap = np.zeros(SLOTS // 8, np.uint8) if frequent is None else frequent.copy()
     for part, bits in parts:
-        bitmap[(part - 1) * size:part * size] = np.frombuffer(bits, np.uint8)
+        bitmap[(part - 1) * size:part * size] |= np.frombuffer(bits, np.uint8)
     return bitmap
 
 
 def longest_windows(texts: DataFrame, least: int) -> DataFrame:
-    """``lang, w1..w5, n``: how often each padded window starts; it ends before a pair that is surely rare."""
-    bitmap = frequent_pairs(texts, least)
+    """``lang, w1..w5, n``: how often each padded window starts; it ends before words that surely make it rare."""
+    frequent = frequent_slots(texts, least, range(1, 3))
+    frequent = frequent_slots(texts, least, range(3, 4), frequent)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, codes, piece, words in _blocks(batches):
-            slots = _pair_slots(lang, codes, piece, words)
-            at = np.maximum(slots - 1, 0)
-            goes_on = (slots > 0) & ((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-            columns, reached = [codes], np.ones(len(codes), bool)
-            for k in range(1, LONGEST):
-                reached = reached & np.append(goes_on[k - 1:], np.zeros(k - 1, bool))[:len(codes)]
-                columns.append(np.where(reached, np.append(codes[k:], np.zeros(k, codes.dtype))[:len(codes)], len(words)))
+            columns = [np.where(reached, _shifted(codes, k), len(words)).astype(np.int32)
+                       for k, (reached, _) in enumerate(_reaches(lang, codes, piece, words, frequent, 3))]
             counted = pa.table(dict(zip(_WORDS, columns))).group_by(_WORDS).aggregate([([], "count_all")])
-            named = pa.chunked_array([pa.concat_arrays([words.cast(pa.large_string()), pa.array([""], pa.large_string())])]).combine_chunks()
+            named = pa.concat_arrays([words.cast(pa.large_string()), pa.array([""], pa.large_string())])
             out = {w: named.take(counted[w].combine_chunks()).cast(pa.string()) for w in _WORDS}
             yield pa.record_batch({"lang": pa.array([lang] * len(counted), pa.string()), **out, "n": counted["count_all"].combine_chunks()})
 
