@@ -18,9 +18,6 @@ from logsignal.functions.text import java_string_hash
 RECORD_KEY = ["topic", "partition", "offset"]
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
-# Largest position table that is broadcast to every task; larger ones are joined by shuffle.
-MAX_BROADCAST_POSITIONS = 1_000_000
-
 
 def keyed_json_messages(df: DataFrame, topic: str) -> DataFrame:
     """Rows as messages: ``value`` is the row as compact JSON, ``key`` its Java string hash.
@@ -69,29 +66,22 @@ def position_table(ranges: DataFrame) -> DataFrame:
     return ranges.select("topic", "partition", F.col("until_offset").alias("next_offset"))
 
 
-def bounded_positions(positions: DataFrame, max_rows: int = MAX_BROADCAST_POSITIONS) -> DataFrame:
-    """Broadcast the position table when it is provably small, else leave it to a shuffle join.
-
-    A position table has at most one row per topic partition; joining it by
-    shuffle would send a whole partition's records to one task, so it is
-    broadcast once its row count is checked.
-    """
-    small = positions.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(positions) if small else positions
-
-
 def _with_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    marks = bounded_positions(positions.select("topic", "partition", "next_offset")
-                              .dropDuplicates(["topic", "partition"]))
-    return records.join(marks, ["topic", "partition"], "left")
+    """Records with their partition's stored position; the table of positions is small, and Spark broadcasts it by its size."""
+    return records.join(positions.select("topic", "partition", "next_offset").dropDuplicates(["topic", "partition"]),
+                        ["topic", "partition"], "left")
 
 
-def resume_from_offsets(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after the stored position of their partition (all of them without one)."""
+def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Deliveries at or after the stored position of their partition (all of them without one), copies kept."""
     joined = _with_positions(records.select("topic", "partition", "offset", "timestamp", "value"), positions)
     return (joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-            .select("topic", "partition", "offset", "timestamp", "value")
-            .dropDuplicates(RECORD_KEY))
+            .select("topic", "partition", "offset", "timestamp", "value"))
+
+
+def resume_from_offsets(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records that ``from_positions`` reads, each once."""
+    return from_positions(records, positions).dropDuplicates(RECORD_KEY)
 
 
 def consumer_lag(records: DataFrame, positions: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsignal.operators import bookings
 from logsignal.operators.sqljob import export_messages, preview, run_sql
+from logsignal.session import run_folder
+from logsignal.sources.streams import table_stream
 from logsignal.sources.tables import read_table, table_path
+from logsignal.streaming.bookings import booking_table, run_booking_merge
 
 # The SQL job's view name for its configured Parquet source.
 EXPORT_VIEW = "ausview1"
@@ -30,8 +33,11 @@ def _routed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of each booking: its latest version and how many versions it had."""
-    return _latest(spark, root)
+    """Current state of each booking, as merged into a table: its latest version and how many versions it had."""
+    folder = run_folder(spark, "bookings")
+    table = booking_table(spark, f"{folder}/table")
+    run_booking_merge(table_stream(spark, root, "flight_bookings"), table, f"{folder}/checkpoint")
+    return table.read().drop("version_times")
 
 
 def booking_extras(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from logsignal.operators import messages
 from logsignal.session import materialize, run_folder
 from logsignal.sources.sinks import save_positions
+from logsignal.sources.streams import table_stream
 from logsignal.sources.tables import read_table
+from logsignal.streaming import copies
 
 
 def dedup_access_records(spark: SparkSession, root: str) -> DataFrame:
-    """Exactly-once copy of the access-log messages: one row per (topic, partition, offset)."""
-    return messages.distinct_records(read_table(spark, root, "access_records"))
+    """Exactly-once copy of the access-log messages: one row per (topic, partition, offset), as merged into a table."""
+    folder = run_folder(spark, "access-copy")
+    table = copies.record_table(spark, f"{folder}/table")
+    copies.run_record_merge(table_stream(spark, root, "access_records"), table, f"{folder}/checkpoint")
+    return table.read()
 
 
 def all_topic_records(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +44,8 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_from_offsets(spark: SparkSession, root: str) -> DataFrame:
-    """Access-log records a reader resumed from the stored positions would read."""
-    return messages.resume_from_offsets(read_table(spark, root, "access_records"),
-                                        read_table(spark, root, "offset_marks"))
+    """Access-log records that a stream started from the stored positions reads."""
+    folder = run_folder(spark, "resumed-read")
+    copies.run_from_positions(spark, table_stream(spark, root, "access_records"), read_table(spark, root, "offset_marks"),
+                              f"{folder}/read", f"{folder}/checkpoint")
+    return copies.read_copied(spark, f"{folder}/read")

@@ -46,7 +46,7 @@ def _archive(spark: SparkSession, root: str) -> str:
 def access_event_archive(spark: SparkSession, root: str) -> DataFrame:
     """The append-only Parquet archive of parsed access events after the whole table."""
     folder = _archive(spark, root)
-    return spark.read.parquet(f"{folder}/archive")
+    return floods.read_archive(spark, f"{folder}/archive")
 
 
 def compact_access_archive(spark: SparkSession, root: str) -> DataFrame:

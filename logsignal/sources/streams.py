@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from logsignal.sources.tables import is_folder, table_path
 
-# How far behind the newest record one may come and still count.  It is longer
-# than the message log keeps records, so none that can still arrive is dropped.
-LATENESS = "30 days"
-
-
 def kafka_stream(spark: SparkSession, brokers: str, topics: str, starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to comma-separated ``topics``; ``starting_offsets`` is earliest, latest or a JSON map.
@@ -78,19 +73,3 @@ def resumed_kafka_stream(spark: SparkSession, brokers: str, topics: str, positio
     """
     from logsignal.operators.messages import starting_offsets_json
     return kafka_stream(spark, brokers, topics, starting_offsets_json(positions, partitions), max_offsets_per_trigger)
-
-
-def resume_replay(records: DataFrame, positions: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Records of a replayed stream at or after their partition's stored position, each once.
-
-    The position table is small (one row per partition) and joins the stream
-    as a broadcast static side.
-    """
-    from logsignal.operators.messages import bounded_positions
-    marks = bounded_positions(positions.select("topic", "partition", "next_offset")
-                              .dropDuplicates(["topic", "partition"]))
-    joined = records.join(marks, ["topic", "partition"], "left")
-    return (joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-            .select("topic", "partition", "offset", "timestamp", "value")
-            .withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))

@@ -2,24 +2,24 @@
 
 ``flood_monitor``
     The log job.  Batches are the 60-second intervals of the record
-    timestamp, each counted on its own.  One update-mode aggregation keeps,
-    per (batch, client, minute), the request count and the booking count;
-    every micro-batch rewrites the alert text files of the batches it touched
-    (one file per batch directory, none for a batch without alerts) and
-    records its alerts in an alert log partitioned by micro-batch, so a
-    replayed micro-batch rewrites the same files and partitions.
+    timestamp, each counted on its own.  A micro-batch is parsed once.  It adds
+    its counts per (batch, client, minute) to a count log, rewrites the alert
+    text files of the batches it touched (one file per batch directory, none
+    for a batch without alerts), and quarantines unreadable records.
+
+``processing_time_floods``
+    The same rules on whatever each micro-batch fetched.
 
 ``event_time_floods``
     Request floods per client and UTC minute of the log time, counted across
-    micro-batches in state.
+    micro-batches in state, within an allowed lateness.
 
 ``archive_events``
-    Parsed events appended to a Parquet folder by the exactly-once file sink.
+    Parsed events appended to a Parquet folder.
 
-All of them drop redelivered copies with ``dropDuplicatesWithinWatermark``
-on the record key, so state stays bounded by how long the message log keeps
-records, and quarantine unreadable records
-through a separate append-only query instead of failing a batch.
+All but ``event_time_floods`` know redelivered records by the log of seen keys, so
+a record counts once and counts however late it comes.  Everything that a
+micro-batch writes lies in folders named by its id, which a replay writes anew.
 """
 
 from __future__ import annotations
@@ -33,32 +33,29 @@ from logsignal.functions.json import utf8_text
 from logsignal.operators.weblog import (
     BAD_ENVELOPE, BAD_LINE, ENVELOPE_OK, EVENT_COLUMNS, RECORD_KEY, parse_access_records, usable_event,
 )
-from logsignal.sources.streams import LATENESS, overwrite_batch
+from logsignal.sources.streams import overwrite_batch
 from logsignal.sources.tables import read_output
+from logsignal.streaming.seen import run_on_new_records
 
 REQUEST_DIR = "malware_request"
 BOOKING_DIR = "malware_booking"
 ALERT_COLUMNS = ["rule", "batch_start", "src_ip", "minute_key", "event_type", "n", "line"]
+_COUNTS = "batch_start timestamp, src_ip string, minute_key string, n long, n_booking long, batch_day date, batch_id long"
 
 
-def stream_events(records: DataFrame, lateness: str = LATENESS, extra: tuple[str, ...] = ("timestamp",)) -> DataFrame:
-    """Parsed events of a record stream, each record once within the watermark on record time."""
-    parsed = parse_access_records(records.select(*RECORD_KEY, "timestamp", "value"))
-    cols = list(dict.fromkeys([*EVENT_COLUMNS, *extra]))
-    return (parsed.where(usable_event(parsed)).select(*cols)
-            .withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
-
-
-def stream_rejects(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Unreadable records of a record stream with their reason, each once within the watermark."""
-    parsed = parse_access_records(records.select(*RECORD_KEY, "timestamp", "value"))
+def parsed_rows(batch: DataFrame) -> DataFrame:
+    """Events of a micro-batch, and unreadable records with a ``reason`` and their text; others are left out."""
+    parsed = parse_access_records(batch.select(*RECORD_KEY, "timestamp", "value"))
     reason = (F.when(F.col("envelope") == BAD_ENVELOPE, F.lit(BAD_ENVELOPE))
               .when((F.col("envelope") == ENVELOPE_OK) & ~F.col("line_ok"), F.lit(BAD_LINE)))
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(*RECORD_KEY, "timestamp", "reason", utf8_text("value").alias("raw"))
-            .withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
+    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull() | usable_event(parsed))
+            .select(*EVENT_COLUMNS, "timestamp", "reason", F.when(F.col("reason").isNotNull(), utf8_text("value")).alias("raw")))
+
+
+def parsed_events(batch: DataFrame) -> DataFrame:
+    """Events of a micro-batch with a usable client."""
+    parsed = parse_access_records(batch.select(*RECORD_KEY, "timestamp", "value"))
+    return parsed.where(usable_event(parsed)).select(*EVENT_COLUMNS, "timestamp")
 
 
 def batch_counts(events: DataFrame, batch_seconds: int = 60) -> DataFrame:
@@ -103,58 +100,31 @@ def write_alert_files(alerts: DataFrame, out_dir: str) -> None:
          .partitionBy("batch").text(f"{out_dir}/{sub}"))
 
 
-def _alert_batch_writer(spark: SparkSession, out_dir: str, request_threshold: int, booking_threshold: int):
-    log_path = f"{out_dir}/_alert_log"
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several writes; materialize its alerts once so
-        # the stateful micro-batch is not recomputed for each of them.
-        new = (alerts_of(changed, request_threshold, booking_threshold)
-               .withColumn("batch_day", utc_date("batch_start")).persist())
-        try:
-            if new.count() == 0:
-                return
-            # Only the days this micro-batch touched are read back from the log.
-            days = [r[0] for r in new.select("batch_day").distinct().collect()]
-            touched = new.select("batch_start").distinct()
-            known = new.select(*ALERT_COLUMNS)
-            try:
-                earlier = (spark.read.parquet(log_path).where(F.col("batch_day").isin(days))
-                           .select(*ALERT_COLUMNS))
-                known = known.unionByName(earlier.join(touched, "batch_start", "left_semi"))
-            except Exception as missing:
-                if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                    raise
-            write_alert_files(_latest_alerts(known), out_dir)
-            overwrite_batch(new, log_path, batch_id, partition_by=("batch_day",))
-        finally:
-            new.unpersist()
-
-    return write
-
-
 def run_flood_monitor(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                       batch_seconds: int = 60, request_threshold: int = 20, booking_threshold: int = 5,
                       available_now: bool = True, processing_time: str | None = None):
-    """Start the log job: alert files under ``out_dir``, rejects under ``out_dir/_rejects``."""
-    counts = batch_counts(stream_events(records), batch_seconds)
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{checkpoint}/alerts")
-              .foreachBatch(_alert_batch_writer(spark, out_dir, request_threshold, booking_threshold)))
-    quarantine = (stream_rejects(records).writeStream.format("parquet")
-                  .option("checkpointLocation", f"{checkpoint}/rejects")
-                  .option("path", f"{out_dir}/_rejects"))
-    queries = []
-    for w in (writer, quarantine):
-        if available_now:
-            w = w.trigger(availableNow=True)
-        elif processing_time:
-            w = w.trigger(processingTime=processing_time)
-        queries.append(w.start())
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+    """Start the log job: alert files under ``out_dir``, unreadable records under ``out_dir/_rejects``."""
+    count_log = f"{out_dir}/_counts"
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        rejects = new.where("reason is not null").select(*RECORD_KEY, "timestamp", "reason", "raw")
+        overwrite_batch(rejects, f"{out_dir}/_rejects", batch_id)
+        counts = batch_counts(new.where("reason is null"), batch_seconds).withColumn("batch_day", utc_date("batch_start"))
+        overwrite_batch(counts, count_log, batch_id, partition_by=("batch_day",))
+        # Batches that this micro-batch added to are counted anew from the log, of which only their days are read.
+        counted = read_output(spark, count_log, _COUNTS).where(F.col("batch_id") <= batch_id)
+        added = counted.where(F.col("batch_id") == batch_id)
+        days = [r[0] for r in added.select("batch_day").distinct().collect()]
+        touched = counted.where(F.col("batch_day").isin(days)).join(added.select("batch_start").distinct(), "batch_start", "left_semi")
+        totals = touched.groupBy("batch_start", "src_ip", "minute_key").agg(F.sum("n").alias("n"), F.sum("n_booking").alias("n_booking"))
+        alerts = alerts_of(totals, request_threshold, booking_threshold).withColumn("batch_day", utc_date("batch_start")).persist()
+        try:
+            write_alert_files(alerts, out_dir)
+            overwrite_batch(alerts, f"{out_dir}/_alert_log", batch_id, partition_by=("batch_day",))
+        finally:
+            alerts.unpersist()
+
+    return run_on_new_records(records, parsed_rows, write, checkpoint, available_now, processing_time)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -178,21 +148,14 @@ def run_processing_time_floods(spark: SparkSession, records: DataFrame, out_dir:
     burst cut by a trigger may raise no alert or two.  Alerts are written per
     micro-batch id, replacing that batch's output on replay.
     """
-    events = stream_events(records)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("src_ip", "minute_key")
+    def write(new: DataFrame, batch_id: int) -> None:
+        counts = (new.groupBy("src_ip", "minute_key")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.count(F.when(F.col("event_type") == "booking", F.lit(1))).alias("n_booking"))
                   .withColumn("batch_start", F.current_timestamp()))
         overwrite_batch(alerts_of(counts, request_threshold, booking_threshold), f"{out_dir}/alerts", batch_id)
 
-    w = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return run_on_new_records(records, parsed_events, write, checkpoint, available_now, processing_time)
 
 
 def read_processing_time_floods(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -201,6 +164,10 @@ def read_processing_time_floods(spark: SparkSession, out_dir: str) -> DataFrame:
                                                    "event_type string, n bigint, line string, batch_id bigint")
 
 
+# How far log times may lie behind the newest one and still count by minute of log time.
+LATENESS = "30 days"
+
+
 def event_time_counts(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming counts per client and UTC minute of log time, within the allowed lateness."""
     parsed = parse_access_records(records.select(*RECORD_KEY, "timestamp", "value"))
@@ -234,17 +201,18 @@ def read_event_time_floods(spark: SparkSession, out_dir: str, threshold: int = 2
 
 
 def run_archive(records: DataFrame, archive: str, checkpoint: str, available_now: bool = True):
-    """Append parsed events to a Parquet folder with the exactly-once file sink."""
-    events = stream_events(records, extra=("timestamp",)).select(*EVENT_COLUMNS)
-    w = (events.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).option("path", archive))
-    q = (w.trigger(availableNow=True) if available_now else w).start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    """Append parsed events to a Parquet folder, each record once."""
+    return run_on_new_records(records, parsed_events, lambda new, batch_id: overwrite_batch(new.select(*EVENT_COLUMNS), archive, batch_id),
+                              checkpoint, available_now)
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """All events appended so far."""
+    columns = ", ".join(f"{c} {kind}" for c, kind in zip(EVENT_COLUMNS, ["string", "int", "long", *["string"] * 7]))
+    return read_output(spark, archive, columns).select(*EVENT_COLUMNS)
 
 
 def compact(spark: SparkSession, source: str, target: str, files: int = 1) -> DataFrame:
-    """Rewrite a Parquet folder into ``files`` files in a new folder; fails if ``target`` exists."""
-    spark.read.parquet(source).repartition(files).write.mode("errorifexists").parquet(target)
+    """Rewrite an archive of events into ``files`` files in a new folder; fails if ``target`` exists."""
+    read_archive(spark, source).repartition(files).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

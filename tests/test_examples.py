@@ -68,19 +68,21 @@ def test_per_trigger_floods_miss_a_split_burst(spark):
     assert sorted(r["batch_id"] for r in alerts.where(F.col("rule") == "booking").collect()) == [0, 1]
 
 
-def test_resume_replay_stream_matches_batch(spark, root):
+def test_resumed_stream_matches_batch_and_ignores_later_positions(spark, root):
     import os
 
     from logsignal.sources.sinks import console_preview
-    from logsignal.sources.streams import resume_replay, table_stream
+    from logsignal.sources.streams import table_stream
+    from logsignal.streaming.copies import read_copied, run_from_positions
     records = spark.read.parquet(os.path.join(root, "access_records.parquet"))
     marks = spark.read.parquet(os.path.join(root, "offset_marks.parquet"))
-    out = tempfile.mkdtemp(prefix="resume-")
-    q = (resume_replay(table_stream(spark, root, "access_records"), marks).writeStream.format("parquet")
-         .option("path", f"{out}/read").option("checkpointLocation", f"{out}/cp")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.parquet(f"{out}/read")
+    src, out = tempfile.mkdtemp(prefix="resume-src-"), tempfile.mkdtemp(prefix="resume-")
+    stream = lambda: spark.readStream.schema(records.schema).option("recursiveFileLookup", "true").parquet(src)
+    records.where("offset % 2 = 0").write.parquet(f"{src}/first")
+    run_from_positions(spark, stream(), marks, f"{out}/read", f"{out}/cp")
+    records.where("offset % 2 = 1 or offset % 10 = 0").write.parquet(f"{src}/second")
+    run_from_positions(spark, stream(), marks.withColumn("next_offset", F.lit(10**9)), f"{out}/read", f"{out}/cp")
+    got = read_copied(spark, f"{out}/read")
     want = messages.resume_from_offsets(records, marks)
     key = ["topic", "partition", "offset"]
     assert got.count() == want.count() == got.select(*key).distinct().count()

@@ -73,12 +73,12 @@ def test_archive_survives_restart_and_compacts_once(spark, root):
         return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
 
     floods.run_archive(stream(), f"{out}/archive", f"{out}/cp")
-    first_files = set(glob.glob(f"{out}/archive/*.parquet"))
+    first_files = set(glob.glob(f"{out}/archive/**/*.parquet", recursive=True))
     shutil.move(f"{held}/part2", f"{src}/part2")
     floods.run_archive(stream(), f"{out}/archive", f"{out}/cp")
     floods.run_archive(stream(), f"{out}/archive", f"{out}/cp")
-    assert first_files <= set(glob.glob(f"{out}/archive/*.parquet"))
-    archive = spark.read.parquet(f"{out}/archive")
+    assert first_files <= set(glob.glob(f"{out}/archive/**/*.parquet", recursive=True))
+    archive = floods.read_archive(spark, f"{out}/archive")
     assert_same_rows(archive, root, access_sql.ACCESS_EVENT_ARCHIVE_SQL)
 
     compacted = floods.compact(spark, f"{out}/archive", f"{out}/compact")
