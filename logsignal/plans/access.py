@@ -7,9 +7,11 @@ Parquet dataset per table, and returns a DataFrame over the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsignal.operators import floods, messages, traffic, weblog
+from logsignal.operators import behaviour, floods, messages, traffic, visits, weblog
 from logsignal.operators.common import spread_input
+from logsignal.session import materialize, run_folder
 from logsignal.sources.tables import read_table
 
 # Thresholds of the flood rules: more than 20 requests, or more than 5
@@ -171,3 +173,25 @@ def access_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
 def client_methods(spark: SparkSession, root: str) -> DataFrame:
     """Per client: requests and a map of method to count."""
     return traffic.client_methods(_events(spark, root))
+
+
+def client_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each client, cut at pauses of more than half an hour, with what it did and the bookings that came of it."""
+    sessions = visits.client_sessions(_events(spark, root))
+    return (visits.with_bookings_made(sessions, read_table(spark, root, "flight_bookings"))
+            .select("src_ip", "started_at", "ended_at", "events", "status_queries", "booking_requests", "bookings_made"))
+
+
+def flood_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Request floods of each client, with consecutive minutes joined into one incident."""
+    return visits.flood_incidents(_events(spark, root), REQUEST_THRESHOLD)
+
+
+def client_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All clients in three groups by how they behave, as a saved model assigns them; group 2 has the highest peaks."""
+    clients = materialize(behaviour.client_behaviour(_events(spark, root)))
+    if clients.isEmpty():
+        return clients.withColumn("cluster", F.lit(0))
+    model = run_folder(spark, "client-behaviour")
+    behaviour.fit_behaviour(clients, model)
+    return behaviour.assign_behaviour(clients, model)

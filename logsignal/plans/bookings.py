@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsignal.operators import bookings
+from logsignal.operators import bookings, departures
 from logsignal.operators.sqljob import export_messages, preview, run_sql
 from logsignal.session import run_folder
 from logsignal.sources.streams import table_stream
@@ -107,3 +107,8 @@ def configured_sql_export(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per route: cancelled bookings and hours from booking to cancellation (mean and maximum)."""
     return bookings.cancellation_lag(_latest(spark, root), read_table(spark, root, "flights"))
+
+
+def departure_seat_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """How full each departure ever was, compared with how it ended."""
+    return departures.departure_seat_peaks(_log(spark, root))

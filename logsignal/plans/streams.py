@@ -21,6 +21,13 @@ def flood_monitor(spark: SparkSession, root: str) -> DataFrame:
     return floods.read_alerts(spark, f"{folder}/out")
 
 
+def high_risk_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients named in the log job's alert text files: alerts, minutes, largest count and last day."""
+    folder = run_folder(spark, "high-risk-clients")
+    floods.run_flood_monitor(spark, table_stream(spark, root, "access_records"), f"{folder}/out", f"{folder}/checkpoint")
+    return floods.load_high_risk_clients(spark, f"{folder}/out", f"{folder}/clients")
+
+
 def processing_time_floods(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per micro-batch of whatever each trigger fetched, with the micro-batch id."""
     folder = run_folder(spark, "processing-time-floods")

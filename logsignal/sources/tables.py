@@ -39,5 +39,8 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder: ``value string``."""
-    return spark.read.text(path)
+    """One row per line of a text file, or of all files under a folder: ``value string``.
+
+    Lines end at a line feed, a carriage return or both.
+    """
+    return spark.read.option("recursiveFileLookup", "true").text(path)

@@ -24,17 +24,20 @@ micro-batch writes lies in folders named by its id, which a replay writes anew.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.functions.time import log_time_to_utc, utc_date, utc_text
 from logsignal.operators.floods import booking_alert_line, request_alert_line
+from logsignal.operators.risk import high_risk_clients, parse_alert_lines
 from logsignal.functions.json import utf8_text
 from logsignal.operators.weblog import (
     BAD_ENVELOPE, BAD_LINE, ENVELOPE_OK, EVENT_COLUMNS, RECORD_KEY, parse_access_records, usable_event,
 )
+from logsignal.session import materialize
 from logsignal.sources.streams import overwrite_batch
-from logsignal.sources.tables import read_output
+from logsignal.sources.tables import read_output, text_scan
 from logsignal.streaming.seen import run_on_new_records
 
 REQUEST_DIR = "malware_request"
@@ -139,6 +142,30 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return _latest_alerts(log).select(*ALERT_COLUMNS)
 
 
+def read_alert_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All lines of the alert text files, taken apart; ``ok`` tells alerts from lines that are none."""
+    found = []
+    for rule, folder in (("request", REQUEST_DIR), ("booking", BOOKING_DIR)):
+        try:
+            found.append(parse_alert_lines(text_scan(spark, f"{out_dir}/{folder}"), rule))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            found.append(parse_alert_lines(spark.createDataFrame([], "value string"), rule))
+    return found[0].unionByName(found[1])
+
+
+def load_high_risk_clients(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Write the clients that the alert files name to the Parquet table ``table``, one row each, and read it back.
+
+    Lines that are no alerts go to ``{table}-rejects`` with the kind of file they stand in.
+    """
+    lines = materialize(read_alert_lines(spark, out_dir))
+    lines.where("not ok").select("rule", "value").write.parquet(f"{table}-rejects")
+    high_risk_clients(lines).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def run_processing_time_floods(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                                request_threshold: int = 20, booking_threshold: int = 5,
                                available_now: bool = True, processing_time: str = "10 seconds"):
