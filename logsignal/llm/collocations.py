@@ -32,7 +32,7 @@ from logsignal.llm.frames import saved
 LONGEST = 5
 SLOTS = 1 << 26                 # 8 MB as a bitmap, whatever the corpus
 # Text handled at once within a task.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 # A to Z become small letters, characters that end a piece a line feed, and tabs spaces.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\x0d\x09",
                          b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -53,12 +53,12 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, pa.Array]]:
     """Language and words of consecutive documents, at most about ``BLOCK_BYTES`` of text or one document at once."""
     for batch in batches:
-        for lang in batch["lang"].unique().to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            block = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
-            edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
-            for start, end in zip(edges, edges[1:]):
-                yield lang, *words_of(texts[start:end])
+        block = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+        for start, end in zip(edges, edges[1:]):
+            rows = batch.slice(start, end - start)
+            for lang in rows["lang"].unique().to_pylist():
+                yield lang, *words_of(rows["text"].filter(pc.equal(rows["lang"], lang)))
 
 
 def _reaches(lang: str, codes: np.ndarray, piece: np.ndarray, words: pa.Array, frequent: np.ndarray | None,
@@ -114,7 +114,7 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
         for lang, codes, piece, words in _blocks(batches):
             columns = [np.where(reached, _shifted(codes, k), len(words)).astype(np.int32)
                        for k, (reached, _) in enumerate(_reaches(lang, codes, piece, words, frequent, 3))]
-            counted = pa.table(dict(zip(_WORDS, columns))).group_by(_WORDS).aggregate([([], "count_all")])
+            counted = pa.table(dict(zip(_WORDS, columns))).group_by(_WORDS, use_threads=False).aggregate([([], "count_all")])
             named = pa.concat_arrays([words.cast(pa.large_string()), pa.array([""], pa.large_string())])
             out = {w: named.take(counted[w].combine_chunks()).cast(pa.string()) for w in _WORDS}
             yield pa.record_batch({"lang": pa.array([lang] * len(counted), pa.string()), **out, "n": counted["count_all"].combine_chunks()})
