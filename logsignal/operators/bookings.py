@@ -22,13 +22,13 @@ BOOKING_COLUMNS = (
 
 
 def latest_versions(log: DataFrame) -> DataFrame:
-    """One row per booking: its latest version plus ``versions`` (distinct update times).
+    """One row per booking: its latest version, in the columns that ``log`` has, plus ``versions`` (distinct update times).
 
     The log is hash-partitioned once by booking_id; exact repeats collapse and
     the latest version is picked inside those partitions, so the merge costs
     one shuffle.  A booking has only a handful of versions, so no key is hot.
     """
-    cols = [c for c in BOOKING_COLUMNS]
+    cols = [c for c in BOOKING_COLUMNS if c in log.columns]
     versions = (log.select(*cols).repartition("booking_id")
                 .dropDuplicates(["booking_id", "updated_at"]))
     return (versions.groupBy("booking_id")

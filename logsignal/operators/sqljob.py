@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from logsignal.operators.messages import keyed_json_messages
+from logsignal.sources.sinks import publish_messages
 
 EXPORT_TOPIC = "sparksql"
 
@@ -32,10 +33,12 @@ def preview(result: DataFrame, rows: int = 10) -> None:
     result.show(rows, truncate=False)
 
 
-def run_export(spark: SparkSession, sql: str, sources: Mapping[str, str], brokers: str,
+def run_export(spark: SparkSession, sql: str, sources: Mapping[str, str], to: str, brokers: str | None = None,
                topic: str = EXPORT_TOPIC) -> None:
-    """The SQL job: run the query, preview ten rows, publish every row as a keyed JSON message."""
-    from logsignal.sources.sinks import publish_messages
+    """The SQL job: run the query, show ten rows, publish every row as a keyed JSON message.
+
+    Messages go to ``brokers`` or, without any, to the message folder ``to``.
+    """
     result = run_sql(spark, sql, sources)
     preview(result)
-    publish_messages(export_messages(result, topic), brokers)
+    publish_messages(export_messages(result, topic), to, brokers)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logsignal.operators import behaviour, floods, messages, traffic, visits, weblog
 from logsignal.operators.common import spread_input
 from logsignal.session import materialize, run_folder
+from logsignal.sources.sinks import publish_messages, read_messages
 from logsignal.sources.tables import read_table
 
 # Thresholds of the flood rules: more than 20 requests, or more than 5
@@ -159,8 +160,9 @@ def missed_batch_floods(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_messages(spark: SparkSession, root: str) -> DataFrame:
     """Whole-table request flood alerts as keyed JSON messages for topic ``floods``."""
-    alerts = request_floods(spark, root)
-    return messages.keyed_json_messages(alerts, "floods")
+    folder = run_folder(spark, "alert-messages")
+    publish_messages(messages.keyed_json_messages(request_floods(spark, root), "floods"), folder)
+    return read_messages(spark, folder)
 
 
 def access_reject_reasons(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsignal.operators import bookings, departures
-from logsignal.operators.sqljob import export_messages, preview, run_sql
+from logsignal.operators.sqljob import run_export, run_sql
 from logsignal.session import run_folder
+from logsignal.sources.sinks import read_messages
 from logsignal.sources.streams import table_stream
 from logsignal.sources.tables import read_table, table_path
 from logsignal.streaming.bookings import booking_table, run_booking_merge
@@ -24,12 +25,14 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flight_bookings")
 
 
-def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.latest_versions(_log(spark, root))
+def _latest(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``columns`` of each booking's latest version; no others are read."""
+    return bookings.latest_versions(_log(spark, root).select("booking_id", "updated_at", *columns))
 
 
-def _routed(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.confirmed_on_routes(_latest(spark, root), read_table(spark, root, "flights"))
+def _routed(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    latest = _latest(spark, root, "flight_no", "status", "currency", "fare", *columns)
+    return bookings.confirmed_on_routes(latest, read_table(spark, root, "flights"))
 
 
 def booking_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +45,12 @@ def booking_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_extras(spark: SparkSession, root: str) -> DataFrame:
     """How often each extra service is booked."""
-    return bookings.extras_popularity(_latest(spark, root))
+    return bookings.extras_popularity(_latest(spark, root, "extras"))
 
 
 def tier_mix(spark: SparkSession, root: str) -> DataFrame:
     """Bookings per sales channel and passenger tier."""
-    return bookings.tier_mix(_latest(spark, root))
+    return bookings.tier_mix(_latest(spark, root, "channel", "passenger"))
 
 
 def sql_filter_project(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +60,12 @@ def sql_filter_project(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_equi_join(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per route from current confirmed CNY bookings."""
-    return bookings.route_revenue(_routed(spark, root))
+    return bookings.route_revenue(_routed(spark, root, "seats"))
 
 
 def sql_semi_anti_join(spark: SparkSession, root: str) -> DataFrame:
     """Flights without confirmed bookings, and booked flight numbers without a flight."""
-    return bookings.unbooked_and_unknown_flights(_latest(spark, root), read_table(spark, root, "flights"))
+    return bookings.unbooked_and_unknown_flights(_latest(spark, root, "flight_no", "status"), read_table(spark, root, "flights"))
 
 
 def sql_subquery(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +80,7 @@ def route_fare_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def route_moving_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue per route with a trailing seven-day sum."""
-    return bookings.route_moving_revenue(_routed(spark, root))
+    return bookings.route_moving_revenue(_routed(spark, root, "booked_at"))
 
 
 def booking_message_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +88,16 @@ def booking_message_keys(spark: SparkSession, root: str) -> DataFrame:
     return bookings.note_keys(_log(spark, root))
 
 
+def _exported(spark: SparkSession, root: str, query: str) -> DataFrame:
+    """What the SQL job published for a query over the booking log, read back from its message folder."""
+    folder = run_folder(spark, "sql-export")
+    run_export(spark, query, {EXPORT_VIEW: table_path(root, "flight_bookings")}, folder)
+    return read_messages(spark, folder)
+
+
 def sql_export(spark: SparkSession, root: str) -> DataFrame:
     """The SQL job's messages: every row of the configured query as keyed JSON for topic ``sparksql``."""
-    result = run_sql(spark, EXPORT_QUERY, {EXPORT_VIEW: table_path(root, "flight_bookings")})
-    preview(result)
-    return export_messages(result)
+    return _exported(spark, root, EXPORT_QUERY)
 
 
 def sql_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -99,14 +107,12 @@ def sql_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def configured_sql_export(spark: SparkSession, root: str) -> DataFrame:
     """Messages for a user-configured aggregate query over the booking log."""
-    result = run_sql(spark, CONFIGURED_QUERY, {EXPORT_VIEW: table_path(root, "flight_bookings")})
-    preview(result)
-    return export_messages(result)
+    return _exported(spark, root, CONFIGURED_QUERY)
 
 
 def cancellation_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per route: cancelled bookings and hours from booking to cancellation (mean and maximum)."""
-    return bookings.cancellation_lag(_latest(spark, root), read_table(spark, root, "flights"))
+    return bookings.cancellation_lag(_latest(spark, root, "flight_no", "status", "booked_at"), read_table(spark, root, "flights"))
 
 
 def departure_seat_peaks(spark: SparkSession, root: str) -> DataFrame:

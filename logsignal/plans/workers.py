@@ -8,7 +8,7 @@ from logsignal.operators import liveness
 from logsignal.session import run_folder
 from logsignal.sources.streams import table_stream
 from logsignal.sources.tables import read_table
-from logsignal.streaming.registry import read_registry, run_registry_log
+from logsignal.streaming.registry import heartbeat_table, registry_table, run_registry
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -46,10 +46,11 @@ def heartbeat_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def worker_registry_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The worker registry after streaming all events through the replay-safe event log."""
+    """The worker registry after all events were merged into it as a stream."""
     folder = run_folder(spark, "worker-registry")
-    run_registry_log(table_stream(spark, root, "worker_events"), f"{folder}/log", f"{folder}/checkpoint")
-    return read_registry(spark, f"{folder}/log")
+    registry = registry_table(spark, f"{folder}/registry")
+    run_registry(table_stream(spark, root, "worker_events"), registry, heartbeat_table(spark, f"{folder}/heartbeats"), f"{folder}/checkpoint")
+    return registry.read()
 
 
 def worker_uptime(spark: SparkSession, root: str) -> DataFrame:

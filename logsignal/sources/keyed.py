@@ -66,9 +66,12 @@ class KeyedTable:
         touched = [r[0] for r in batch.select(self.bucket.alias("b")).distinct().collect()]
         new = combine(self._rows({b: v for b, v in written.items() if b in touched}), batch)
         version += 1
+        held = {b: v for b, v in written.items() if b not in touched}
         if touched:
-            (new.withColumn("bucket", self.bucket).repartition("bucket").write.mode("overwrite")
-             .partitionBy("bucket").parquet(f"{self.path}/rows/written={version}"))
-        listing = [(b, v, batch_id) for b, v in (written | dict.fromkeys(touched, version)).items()] or [(None, None, batch_id)]
+            rows = f"{self.path}/rows/written={version}"
+            new.withColumn("bucket", self.bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(rows)
+            filled = self.spark.read.schema(f"{self.schema}, bucket long").parquet(rows).select("bucket").distinct().collect()
+            held |= {r["bucket"]: version for r in filled}
+        listing = [(b, v, batch_id) for b, v in held.items()] or [(None, None, batch_id)]
         (self.spark.createDataFrame(listing, "bucket long, written long, batch long").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/versions/version={version}"))

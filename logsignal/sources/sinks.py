@@ -1,33 +1,30 @@
-"""Batch and streaming sinks: message-log publishing, previews, Parquet appends, position tables."""
+"""Batch and streaming sinks: publishing of messages, previews, position tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from logsignal.sources.tables import read_output
 
-def publish_messages(messages: DataFrame, brokers: str, topic: str | None = None) -> None:
-    """Publish ``key, value`` rows (and ``topic`` when present) with Spark's Kafka sink.
 
-    Delivery is at least once: a failed task re-sends its rows, so consumers
-    should tolerate repeats (the keys are hashes and identify nothing).
+def publish_messages(messages: DataFrame, to: str, brokers: str | None = None) -> None:
+    """Publish ``topic, key, value`` rows: to their topics at ``brokers``, or else to the message folder ``to``.
+
+    Delivery is at least once: a failed task sends its rows again, so consumers
+    should tolerate repeats (the keys are hashes and identify nothing).  A message
+    folder holds one Parquet folder for each topic, to which messages are appended.
     """
-    cols = [c for c in ("topic", "key", "value") if c in messages.columns]
-    writer = messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", brokers)
-    if topic is not None and "topic" not in cols:
-        writer = writer.option("topic", topic)
-    writer.save()
+    rows = messages.select("topic", "key", "value")
+    if brokers:
+        rows.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+    else:
+        rows.write.mode("append").partitionBy("topic").parquet(to)
 
 
-def publish_stream(messages: DataFrame, brokers: str, checkpoint: str, topic: str | None = None) -> DataStreamWriter:
-    """Streaming form of ``publish_messages``; the caller picks the trigger and starts it."""
-    cols = [c for c in ("topic", "key", "value") if c in messages.columns]
-    writer = (messages.select(*cols).writeStream.format("kafka")
-              .option("kafka.bootstrap.servers", brokers)
-              .option("checkpointLocation", checkpoint))
-    if topic is not None and "topic" not in cols:
-        writer = writer.option("topic", topic)
-    return writer
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages published to a message folder: ``topic, key, value``."""
+    return read_output(spark, folder, "key string, value string, topic string").select("topic", "key", "value")
 
 
 def console_preview(stream: DataFrame, rows: int = 10, output_mode: str = "append") -> DataStreamWriter:
@@ -36,11 +33,6 @@ def console_preview(stream: DataFrame, rows: int = 10, output_mode: str = "appen
             .option("numRows", str(rows)).option("truncate", "false"))
 
 
-def parquet_append(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet dataset, creating it on first use."""
-    df.write.mode("append").parquet(path)
-
-
 def save_positions(positions: DataFrame, path: str) -> None:
     """Write a position table (``topic, partition, next_offset``) as one small Parquet file."""
     positions.select("topic", "partition", "next_offset").coalesce(1).write.mode("overwrite").parquet(path)

@@ -50,3 +50,8 @@ def test_flagship_shuffles_once_by_client_and_minute(spark, root):
     assert re.match(r"src_ip#\d+, minute_key#\d+, \d+$", hashed[0])
     assert {kind.lower() for kind, _ in exchanges} <= {"hashpartitioning", "roundrobinpartitioning"}
     assert re.search(r"ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>", plan)
+
+
+def test_booking_reports_read_only_their_columns(spark, root):
+    plan = bookings.tier_mix(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "channel" in plan and "note" not in plan and "extras" not in plan

@@ -59,12 +59,28 @@ def test_registry_log_is_order_independent_and_replay_safe(spark, root):
 
     from pyspark.sql import functions as F
 
-    from logsignal.streaming.registry import read_registry
-    from logsignal.sources.streams import overwrite_batch
+    from logsignal.streaming.registry import heartbeat_table, merge_events, registry_table
     events = spark.read.parquet(os.path.join(root, "worker_events.parquet"))
     parts = events.withColumn("_b", F.pmod(F.xxhash64("entity_id", "ts", "kind"), F.lit(3)))
-    log = tempfile.mkdtemp(prefix="registry-") + "/log"
-    # Batches arrive out of time order, and batch 1 is written twice.
+    folder = tempfile.mkdtemp(prefix="registry-")
+    registry, heartbeats = registry_table(spark, f"{folder}/registry"), heartbeat_table(spark, f"{folder}/heartbeats")
+    # Batches arrive out of time order, and batch 1 comes twice.
     for batch_id, part in [(0, 2), (1, 0), (1, 0), (2, 1)]:
-        overwrite_batch(parts.where(F.col("_b") == part).drop("_b"), log, batch_id)
-    assert sorted(read_registry(spark, log).collect()) == sorted(liveness.registry(events).collect())
+        merge_events(registry, heartbeats, parts.where(F.col("_b") == part).drop("_b"), batch_id)
+    assert sorted(registry.read().collect()) == sorted(liveness.registry(events).collect())
+
+
+def test_heartbeats_count_from_a_registration_that_comes_later(spark):
+    import tempfile
+
+    from logsignal.streaming.registry import heartbeat_table, merge_events, registry_table
+    folder = tempfile.mkdtemp(prefix="registry-")
+    registry, heartbeats = registry_table(spark, f"{folder}/registry"), heartbeat_table(spark, f"{folder}/heartbeats")
+    batches = [[("w", "heartbeat", _t(10), None, None), ("w", "heartbeat", _t(20), None, None)],
+               [("w", "register", _t(15), 5, 1), ("w", "heartbeat", _t(20), None, None)],
+               [("w", "register", _t(5), 7, 2), ("w", "heartbeat", _t(12), None, None)]]
+    seen = []
+    for batch_id, rows in enumerate(batches):
+        merge_events(registry, heartbeats, spark.createDataFrame(rows, "entity_id string, kind string, ts timestamp, memory int, cores int"), batch_id)
+        seen.append([tuple(r) for r in registry.read().collect()])
+    assert seen == [[], [("w", _t(15), 5, 1, 1, _t(20))], [("w", _t(5), 7, 2, 3, _t(20))]]
