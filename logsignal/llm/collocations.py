@@ -8,9 +8,9 @@ of all shorter phrases, because a phrase starts exactly those windows that
 begin with it; its top level is the number of words.
 
 Most windows of a large corpus occur once.  A phrase can only be frequent when
-all single words, pairs and triples in it are, so these are counted first, in
-tables of fixed size that add up those with the same hash, and windows end before
-a rare one.  Words that share a slot can only make a window longer than needed,
+all pairs and triples of neighbouring words in it are, so these are counted first,
+in tables of fixed size that add up those with the same hash, and windows end
+before a rare one.  Words that share a slot can only make a window longer than needed,
 never shorter: the counts that are reported stay exact at every size.
 """
 
@@ -65,7 +65,7 @@ def _reaches(lang: str, codes: np.ndarray, piece: np.ndarray, words: pa.Array, f
              known: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For windows of 1, 2, ... words: where one starts, and the slots of all of them.
 
-    A window lies in one piece, and all of up to ``known`` words within it are
+    A window lies in one piece, and all of 2 to ``known`` words within it are
     ``frequent`` by that bitmap.
     """
     hashed = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)[codes] if len(codes) else np.zeros(0, np.uint64)
@@ -77,7 +77,7 @@ def _reaches(lang: str, codes: np.ndarray, piece: np.ndarray, words: pa.Array, f
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + _shifted(hashed, k)
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         slots = (mixed >> np.uint64(38)).astype(np.int64) % SLOTS
-        if k < known:
+        if 0 < k < known:
             reached &= (frequent[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
         yield reached, slots
 
@@ -107,7 +107,7 @@ def frequent_slots(texts: DataFrame, least: int, lengths: range, frequent: np.nd
 
 def longest_windows(texts: DataFrame, least: int) -> DataFrame:
     """``lang, w1..w5, n``: how often each padded window starts; it ends before words that surely make it rare."""
-    frequent = frequent_slots(texts, least, range(1, 3))
+    frequent = frequent_slots(texts, least, range(2, 3))
     frequent = frequent_slots(texts, least, range(3, 4), frequent)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
