@@ -35,16 +35,6 @@ def after_first(c: Column | str, sep: str | Column) -> Column:
     return F.when(pos > 0, rest).otherwise(F.lit(None).cast("string"))
 
 
-def before_first(c: Column | str, sep: str) -> Column:
-    """Text before the first ``sep``; the whole text when ``sep`` is absent."""
-    return F.substring_index(col_of(c), sep, 1)
-
-
-def between_first_two(c: Column | str, sep: str) -> Column:
-    """Text between the first and the second ``sep`` (or the end); null without ``sep``."""
-    return F.substring_index(after_first(c, sep), sep, 1)
-
-
 def java_string_hash(c: Column | str) -> Column:
     """Java ``String.hashCode`` of a string column, as a signed 32-bit int.
 

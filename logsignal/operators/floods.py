@@ -47,19 +47,6 @@ def booking_floods(records: DataFrame, threshold: int = 5, **parse_options) -> D
     return counts.where(F.col("n") > threshold).select("src_ip", "minute_key", "event_type", "n")
 
 
-def request_floods_from_events(events: DataFrame, threshold: int = 20) -> DataFrame:
-    """The request rule over already-deduplicated events (batch or per micro-batch)."""
-    return (events.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > threshold))
-
-
-def booking_floods_from_events(events: DataFrame, threshold: int = 5) -> DataFrame:
-    """The booking rule over already-deduplicated events."""
-    return (events.where(F.col("event_type") == BOOKING_TYPE)
-            .groupBy(*REQUEST_KEY, "event_type").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > threshold))
-
-
 def client_minute_histogram(records: DataFrame, **parse_options) -> DataFrame:
     """How many (client, minute) groups hold exactly ``n`` events, for choosing thresholds."""
     counts = counted_groups(records, REQUEST_KEY, **parse_options)
