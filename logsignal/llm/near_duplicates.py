@@ -1,24 +1,27 @@
 """Near-duplicate documents by order min-hash, confirmed by banded alignment.
 
-A document is its sequence of five-word runs, each labelled with how often it
-occurred before.  A sketch takes the few labelled runs with the smallest hashes
-and keeps them in text order, so two documents share it when they have the same
-runs in the same order: it follows edit similarity, which plain min-hash does
-not.  Documents that share a sketch are candidates.  Candidates are aligned:
-two documents match when the longest common subsequence of their runs, within
-the band that the threshold leaves, is at least ``similarity`` of their union.
+Candidates come from a document's five-word runs, each labelled with how often
+it occurred before.  A sketch takes the few labelled runs with the smallest
+hashes and keeps them in text order, so two documents share it when they have
+the same runs in the same order: it follows edit similarity, which plain
+min-hash does not.  Documents that share a sketch are aligned word by word: they
+match when the longest common subsequence of their words, within the band that
+the threshold leaves, is at least ``similarity`` of their union.  One changed
+word therefore counts once, although it breaks five runs.
 
 Copies of one text are one node from the start, however many there are.  Within
 a bucket of candidates, every node is first aligned with one hub, the node that
 shares most sketches; only nodes that this leaves in different groups are then
 aligned with each other.  A family of edited copies may hold very many texts
-that are alike, but not enough for a match: a bitmap of each text's runs tells
-how many runs the other one lacks at least, which rules nearly all of those
+that are alike, but not enough for a match: a bitmap of each text's words tells
+how many words the other one lacks at least, which rules nearly all of those
 pairs out before they are made.  No link between groups is skipped.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,10 +34,11 @@ from logsignal.llm.words import Shingles, chunks, mix, shingles, split_words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At similarity 0.8, a sketch of 5 runs agrees with probability 0.8 ** 5, and one of 16 does in 998 of 1,000 cases.
-SKETCHES = 16
-SKETCH_RUNS = 5
-# Bits of the map of a text's runs, in 64-bit words.  Texts of over 1,000 runs fill it up, and it rules out less.
+# With one word in 20 changed, two texts have 0.63 of their runs in common.  A sketch of 3 runs then agrees with probability
+# 0.63 ** 3, and one of 32 does in 999 of 1,000 cases; with one word in 12 changed in 980, and right at similarity 0.8 in 850.
+SKETCHES = 32
+SKETCH_RUNS = 3
+# Bits of the map of a text's words, in 64-bit numbers.  Texts of over 1,000 words fill it up, and it rules out less.
 MAP_WORDS = 32
 # Nodes of a bucket that one task compares with as many others; larger buckets are split into blocks.
 BLOCK_NODES = 1000
@@ -92,39 +96,39 @@ def order_sketches(runs: Shingles, count: int = SKETCHES, take: int = SKETCH_RUN
     return out
 
 
-def run_maps(runs: Shingles) -> np.ndarray:
-    """For each text, ``MAP_WORDS`` words with one bit set for every labelled run; several runs may share a bit."""
+def word_maps(runs: Shingles) -> np.ndarray:
+    """For each text, ``MAP_WORDS`` numbers with one bit set for every labelled word; several words may share a bit."""
     texts = len(runs.first) - 1
     bits = np.zeros((texts, MAP_WORDS * 64), np.uint8)
     bits[runs.text, (labelled(runs) % np.uint64(MAP_WORDS * 64)).astype(np.int64)] = 1
     return np.packbits(bits, axis=1, bitorder="little").view("<i8")
 
 
-_PROFILE = pa.struct([("runs", pa.int32()), ("sketches", pa.list_(pa.int64())), ("map", pa.list_(pa.int64()))])
+_PROFILE = pa.struct([("words", pa.int32()), ("sketches", pa.list_(pa.int64())), ("map", pa.list_(pa.int64()))])
 
 
-@F.arrow_udf(T.StructType().add("runs", T.IntegerType()).add("sketches", T.ArrayType(T.LongType())).add("map", T.ArrayType(T.LongType())))
+@F.arrow_udf(T.StructType().add("words", T.IntegerType()).add("sketches", T.ArrayType(T.LongType())).add("map", T.ArrayType(T.LongType())))
 def _profile(texts: pa.Array) -> pa.Array:
-    """The number of word runs of each text, its sketches (none for a text without words), and the map of its runs."""
+    """The number of words of each text, its sketches (none for a text without words), and the map of its words."""
     parts = []
     for part in chunks(texts):
-        runs = shingles(split_words(part), SHINGLE_WORDS)
-        sizes = np.diff(runs.first)
-        sketches = order_sketches(runs)[sizes > 0].astype(np.int64)
+        words = split_words(part)
+        sizes = np.diff(words.first)
+        sketches = order_sketches(shingles(words, SHINGLE_WORDS))[sizes > 0].astype(np.int64)
         offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, SKETCHES, 0))]).astype(np.int32)
         each = np.arange(len(sizes) + 1, dtype=np.int32) * MAP_WORDS
         parts.append(pa.StructArray.from_arrays(
             [pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(sketches.ravel())),
-             pa.ListArray.from_arrays(pa.array(each), pa.array(run_maps(runs).ravel()))], fields=list(_PROFILE)))
+             pa.ListArray.from_arrays(pa.array(each), pa.array(word_maps(shingles(words, 1)).ravel()))], fields=list(_PROFILE)))
     return pa.concat_arrays(parts)
 
 
 @F.arrow_udf(T.BinaryType())
-def _sequence(texts: pa.Array) -> pa.Array:
-    """The word runs of each text in order, four bytes each."""
+def _sequence(texts: pa.Array, size: pa.Array) -> pa.Array:
+    """The runs of ``size`` words of each text in order, four bytes each."""
     parts = []
     for part in chunks(texts):
-        runs = shingles(split_words(part), SHINGLE_WORDS)
+        runs = shingles(split_words(part), size[0].as_py() if len(size) else 1)
         data = (runs.hash >> np.uint64(32)).astype("<u4")
         offsets = (runs.first * 4).astype(np.int32)
         parts.append(pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
@@ -149,17 +153,23 @@ def banded_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARI
     head = int(differ[0]) if len(differ) else short
     differ = np.flatnonzero(a[n - short + head:][::-1] != b[m - short + head:][::-1])
     tail = int(differ[0]) if len(differ) else short - head
-    a, b = a[head:n - tail].tolist(), b[head:m - tail].tolist()
+    a, b = a[head:n - tail], b[head:m - tail]
     common = head + tail
-    if a and b:
+    if len(a) and len(b):
+        # Words with very many places get these as one number; there are few such words.
+        values, counts = np.unique(b, return_counts=True)
+        masks = {x: int.from_bytes(np.packbits(b == x, bitorder="little").tobytes(), "little")
+                 for x in values[counts > max(16, math.isqrt(len(b)))].tolist()}
         places: dict[int, list[int]] = {}
-        for j, x in enumerate(b):
-            places.setdefault(x, []).append(j)
+        for j, x in enumerate(b.tolist()):
+            if x not in masks:
+                places.setdefault(x, []).append(j)
         width = 2 * allowed + 1
         full = (1 << width) - 1
         row, low = full, -allowed          # bit k stands for place low + k of b; a cleared bit is a step of the match
-        for x in a:
-            hits = 0
+        for x in a.tolist():
+            mask = masks.get(x, 0)
+            hits = (mask >> low if low >= 0 else mask << -low) & full
             for j in places.get(x, ()):
                 if low <= j < low + width:
                     hits |= 1 << (j - low)
@@ -199,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     profiled = rows.select("id", text_node("text").alias("node"), _profile("text").alias("p"))
     nodes = saved(profiled.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("p").alias("p"))
                   .select("node", "id", "copies", "p.*"), "near-duplicate-nodes")
-    members = nodes.where("runs > 0").select("node", "runs", F.explode("sketches").alias("bucket"))
+    members = nodes.where("words > 0").select("node", "words", F.explode("sketches").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpointed(members.join(shared, "bucket"))
     first = checkpointed(_hub_pairs(members, similarity))
@@ -215,16 +225,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _alike_in_size(similarity: float) -> Column:
-    """Texts whose numbers of runs differ more than this can't match."""
-    return F.least("runs", "other_runs") >= similarity * F.greatest("runs", "other_runs")
+    """Texts whose numbers of words differ more than this can't match."""
+    return F.least("words", "other_words") >= similarity * F.greatest("words", "other_words")
 
 
 def _hub_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """Every node with the hub of each of its buckets: the node with the largest buckets overall."""
     weights = members.groupBy("node").agg(F.sum(F.log2("size")).alias("weight"))
     hubs = (members.join(weights, "node").groupBy("bucket")
-            .agg(F.max(F.struct("weight", "node", "runs")).alias("hub"))
-            .select("bucket", F.col("hub.node").alias("other"), F.col("hub.runs").alias("other_runs")))
+            .agg(F.max(F.struct("weight", "node", "words")).alias("hub"))
+            .select("bucket", F.col("hub.node").alias("other"), F.col("hub.words").alias("other_words")))
     return (members.join(hubs, "bucket").where(F.col("node") != F.col("other")).where(_alike_in_size(similarity))
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
@@ -235,19 +245,19 @@ def _pairs_between_groups(members: DataFrame, nodes: DataFrame, parts: DataFrame
     split = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"))
              .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_NODES).alias("blocks")))
     placed = (placed.join(split, "bucket").join(nodes.select("node", "map"), "node")
-              .select("bucket", "node", "runs", "part", "map", F.expr("pmod(node, blocks)").alias("block"), "blocks"))
+              .select("bucket", "node", "words", "part", "map", F.expr("pmod(node, blocks)").alias("block"), "blocks"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
 
     def close(key: tuple, table: pa.Table) -> pa.Table:
         low, high = key[1].as_py(), key[2].as_py()
-        node, runs, part, block = (table[c].to_numpy() for c in ("node", "runs", "part", "block"))
+        node, words, part, block = (table[c].to_numpy() for c in ("node", "words", "part", "block"))
         maps = table["map"].combine_chunks().flatten().to_numpy().reshape(-1, MAP_WORDS)
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         found = [right[:0]]
         first = [right[:0]]
         for x in left:
             near = right[(part[right] != part[x]) & ((right > x) | (low != high))]
-            near = near[most_common_runs(maps[x], runs[x], maps[near], runs[near]) * (1 + similarity) + 1e-6 >= similarity * (runs[x] + runs[near])]
+            near = near[most_common_words(maps[x], words[x], maps[near], words[near]) * (1 + similarity) + 1e-6 >= similarity * (words[x] + words[near])]
             found.append(near)
             first.append(np.full(len(near), x))
         a, b = node[np.concatenate(first)], node[np.concatenate(found)]
@@ -257,22 +267,22 @@ def _pairs_between_groups(members: DataFrame, nodes: DataFrame, parts: DataFrame
             .applyInArrow(close, "a long, b long").distinct())
 
 
-def most_common_runs(one: np.ndarray, runs: int, others: np.ndarray, other_runs: np.ndarray) -> np.ndarray:
-    """Bounds on the runs that a text has in common with others: a bit that only one map has is a run that the other text lacks."""
+def most_common_words(one: np.ndarray, words: int, others: np.ndarray, other_words: np.ndarray) -> np.ndarray:
+    """Bounds on the words that a text has in common with others: a bit that only one map has is a word that the other text lacks."""
     lacking = np.bitwise_count((one & ~others).view(np.uint64)).sum(axis=1, dtype=np.int64)
     lacked = np.bitwise_count((others & ~one).view(np.uint64)).sum(axis=1, dtype=np.int64)
-    return np.minimum(runs - lacking, other_runs - lacked)
+    return np.minimum(words - lacking, other_words - lacked)
 
 
-def text_sequences(wanted: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, runs`` for the text nodes of ``wanted``: their word runs, read from the row with the text's smallest id."""
+def text_sequences(wanted: DataFrame, rows: DataFrame, nodes: DataFrame, run_words: int = 1) -> DataFrame:
+    """``node, runs`` for the text nodes of ``wanted``: their runs of words, read from the row with the text's smallest id."""
     # One key for text and id: repeated rows then meet in the partitions that the join has made.
     key = F.xxhash64("node", "id").alias("key")
     wanted = wanted.select("node").distinct().join(nodes.select("node", "id"), "node").select(key, "node")
     rows = rows.withColumn("node", text_node("text")).select(key, "text")
     # Grouped before the Python step, which would hide the join's partitioning and cost another shuffle.
     texts = rows.join(wanted, "key").groupBy("key").agg(F.first("node").alias("node"), F.first("text").alias("text"))
-    return saved(texts.select("node", _sequence("text").alias("runs")), "text-sequences")
+    return saved(texts.select("node", _sequence("text", F.lit(run_words)).alias("runs")), "text-sequences")
 
 
 def _matching(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:

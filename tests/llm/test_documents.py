@@ -44,28 +44,37 @@ def test_a_family_of_edited_copies_keeps_every_link(documents, monkeypatch):
     texts = []
     for i in range(60):
         words = prose(1).split()
-        for p in rng.choice(120, rng.integers(1, 5), replace=False):
+        for p in rng.choice(120, rng.integers(2, 8), replace=False):
             words[p] = f"edit{i}"
         texts.append(" ".join(words))
-    runs = shingles(split_words(pa.array(texts)), near_duplicates.SHINGLE_WORDS)
-    maps, sizes = near_duplicates.run_maps(runs), np.diff(runs.first)
+    runs = shingles(split_words(pa.array(texts)), 1)
+    maps, sizes = near_duplicates.word_maps(runs), np.diff(runs.first)
     parts = np.split(runs.hash, runs.first[1:-1])
     group = list(range(60))
     for i in range(60):
-        bounds = near_duplicates.most_common_runs(maps[i], sizes[i], maps, sizes)
+        bounds = near_duplicates.most_common_words(maps[i], sizes[i], maps, sizes)
         for j in range(i):
             assert bounds[j] >= len(np.intersect1d(parts[i], parts[j]))
-            if near_duplicates.banded_similarity(parts[i], parts[j]) >= near_duplicates.SIMILARITY:
+            if near_duplicates.banded_similarity(parts[i], parts[j], 0.9) >= 0.9:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     assert 1 < len(set(group)) < 60
-    assert {r["doc_id"]: r["group_id"] for r in near_duplicates.grouped_documents(documents(texts)).collect()} == dict(enumerate(group))
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicates.grouped_documents(documents(texts), similarity=0.9).collect()} == dict(enumerate(group))
+
+
+def test_copies_with_a_twentieth_of_their_words_changed_are_found(documents):
+    rng = np.random.default_rng(4)
+    texts = [prose(1000 + i, 200) for i in range(100)]
+    texts += [edited(t, *rng.choice(200, 10, replace=False)) for t in texts]
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.grouped_documents(documents(texts)).collect()}
+    assert all(groups[i] == i for i in range(100))
+    assert sum(groups[100 + i] == i for i in range(100)) >= 98
 
 
 def test_banded_similarity_is_the_common_subsequence():
     rng = np.random.default_rng(5)
-    for _ in range(200):
-        a = rng.integers(0, 30, rng.integers(1, 40))
+    for case in range(240):
+        a = rng.integers(0, 30 if case % 6 else 3, rng.integers(1, 40 if case % 6 else 120))
         b = np.delete(np.insert(a, rng.integers(0, len(a), 2), 99), rng.integers(0, len(a), 1))
         row = np.zeros(len(b) + 1, int)
         for x in a:
