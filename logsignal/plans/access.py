@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.operators import behaviour, floods, messages, traffic, visits, weblog
+from logsignal.operators import behaviour, floods, messages, patterns, traffic, visits, weblog
 from logsignal.operators.common import spread_input
 from logsignal.session import materialize, run_folder
 from logsignal.sources.sinks import publish_messages, read_messages
@@ -197,3 +197,13 @@ def client_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
     model = run_folder(spark, "client-behaviour")
     behaviour.fit_behaviour(clients, model)
     return behaviour.assign_behaviour(clients, model)
+
+
+def flight_scrapers(spark: SparkSession, root: str) -> DataFrame:
+    """Per client: flights it looked up, and the most different ones within any hour, which limits per minute don't see."""
+    return patterns.flight_lookups(_events(spark, root, "payload"))
+
+
+def server_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly traffic of each web server beside what is usual for that hour of day, silent hours included."""
+    return patterns.server_baseline(_events(spark, root))
