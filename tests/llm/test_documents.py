@@ -114,10 +114,29 @@ def test_passages_that_documents_share(documents):
     shared = prose(50, 60)
     texts = [f"{prose(1)} {shared} {prose(2)}", f"{shared} {prose(3)}", f"{prose(4)} {edited(shared, 30)}", prose(5), prose(6), prose(6), *ODD_TEXTS]
     found = {r["doc_id"]: r for r in passages.repeated_passages(documents(texts)).collect()}
-    assert set(found) - {2} == {0, 1, 4, 5}
+    assert set(found) == {0, 1, 2, 4, 5}
     assert (found[0]["first_word"], found[0]["words"]) == (120, 60)
 
 
+def test_passages_with_a_twentieth_of_their_words_changed_are_found(documents):
+    rng = np.random.default_rng(8)
+    shared = [prose(2000 + i, 80) for i in range(60)]
+    texts = [f"{prose(3000 + i)} {s} {prose(4000 + i)}" for i, s in enumerate(shared)]
+    texts += [f"{prose(5000 + i)} {edited(s, *rng.choice(80, 4, replace=False))} {prose(6000 + i)}" for i, s in enumerate(shared)]
+    found = {r["doc_id"]: r for r in passages.repeated_passages(documents(texts)).collect()}
+    assert sum(60 + i in found and found[60 + i]["other_id"] == i for i in range(60)) >= 54
+    assert all(110 <= r["first_word"] and r["first_word"] + r["words"] <= 210 for r in found.values())
+
+
+def test_only_passages_of_fifty_words_count(documents):
+    texts = []
+    for size in (45, 49, 50, 51, 58):
+        shared = prose(7000 + size, size)
+        texts += [f"{prose(size * 10 + k)} w{k} {shared} v{k} {prose(size * 10 + 5 + k)}" for k in range(3)]
+    found = sorted((r["doc_id"], r["first_word"], r["words"]) for r in passages.repeated_passages(documents(texts)).collect())
+    assert found == [(i, 121, size) for i, size in enumerate([50] * 3 + [51] * 3 + [58] * 3, 6)]
+
+
 def test_passages_are_found_wherever_they_stand(documents):
     shared = prose(60, 60)
     texts = [f"{prose(1)} {shared} {prose(2)} {shared} {prose(3)} {edited(shared, 30)} {prose(4)}", f"{prose(5, 33)} {shared} {prose(6)}",
