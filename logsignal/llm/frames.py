@@ -26,3 +26,15 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def saved_in_buckets(df: DataFrame, key: str, job: str) -> DataFrame:
+    """``df`` written to a new shared folder in buckets of ``key``, so that joins on it don't shuffle these rows again."""
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    name = "spark_catalog.default." + path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")      # only the entry in the catalog; the files stay
+    return table

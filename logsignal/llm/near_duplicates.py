@@ -124,7 +124,7 @@ def _profile(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.BinaryType())
-def _sequence(texts: pa.Array, size: pa.Array) -> pa.Array:
+def word_sequence(texts: pa.Array, size: pa.Array) -> pa.Array:
     """The runs of ``size`` words of each text in order, four bytes each."""
     parts = []
     for part in chunks(texts):
@@ -282,7 +282,7 @@ def text_sequences(wanted: DataFrame, rows: DataFrame, nodes: DataFrame, run_wor
     rows = rows.withColumn("node", text_node("text")).select(key, "text")
     # Grouped before the Python step, which would hide the join's partitioning and cost another shuffle.
     texts = rows.join(wanted, "key").groupBy("key").agg(F.first("node").alias("node"), F.first("text").alias("text"))
-    return saved(texts.select("node", _sequence("text", F.lit(run_words)).alias("runs")), "text-sequences")
+    return saved(texts.select("node", word_sequence("text", F.lit(run_words)).alias("runs")), "text-sequences")
 
 
 def _matching(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
