@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsignal.operators import behaviour, floods, messages, patterns, traffic, visits, weblog
+from logsignal.operators import behaviour, blocking, floods, messages, patterns, traffic, visits, weblog
 from logsignal.operators.common import spread_input
 from logsignal.session import materialize, run_folder
 from logsignal.sources.sinks import publish_messages, read_messages
@@ -207,3 +207,10 @@ def flight_scrapers(spark: SparkSession, root: str) -> DataFrame:
 def server_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Hourly traffic of each web server beside what is usual for that hour of day, silent hours included."""
     return patterns.server_baseline(_events(spark, root))
+
+
+def block_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks that an automatic block list would have set, with the requests refused and the bookings lost."""
+    seconds = materialize(blocking.client_seconds(_events(spark, root)))
+    blocked = materialize(blocking.blocks(seconds, REQUEST_THRESHOLD))
+    return blocking.block_effects(blocked, seconds, read_table(spark, root, "flight_bookings"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsignal.operators import bookings, departures
+from logsignal.operators import bookings, departures, profile, revenue_feed
 from logsignal.operators.sqljob import run_export, run_sql
-from logsignal.session import run_folder
-from logsignal.sources.sinks import read_messages
+from logsignal.session import materialize, run_folder
+from logsignal.sources.sinks import publish_messages, read_messages
 from logsignal.sources.streams import table_stream
 from logsignal.sources.tables import read_table, table_path
 from logsignal.streaming.bookings import booking_table, run_booking_merge
@@ -118,3 +119,17 @@ def cancellation_lag(spark: SparkSession, root: str) -> DataFrame:
 def departure_seat_peaks(spark: SparkSession, root: str) -> DataFrame:
     """How full each departure ever was, compared with how it ended."""
     return departures.departure_seat_peaks(_log(spark, root))
+
+
+def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What a query over the SQL job's sources will meet: type, nulls, different values and range of every column."""
+    tables = [profile.column_profile(read_table(spark, root, name), name) for name in ("flight_bookings", "flights")]
+    return tables[0].union(tables[1])
+
+
+def route_revenue_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Daily changes of the revenue per route, published to topic ``route-revenue`` in order of day for each route."""
+    feed = materialize(revenue_feed.route_revenue_feed(_log(spark, root), read_table(spark, root, "flights")))
+    messages = feed.withColumn("topic", F.lit("route-revenue")).repartition("topic", "key").sortWithinPartitions("topic", "key", "day")
+    publish_messages(messages, run_folder(spark, "route-revenue"))
+    return feed
