@@ -12,6 +12,7 @@ from compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
 from logsignal.plans import access_sql, streams
+from logsignal.sources.streams import table_stream
 from logsignal.streaming import floods
 
 
@@ -130,3 +131,15 @@ def test_event_time_floods_across_a_restart_stay_within_bounds(spark, root):
         assert on_time.get(key, 0) <= n <= total[key], key
     assert {k for k, v in on_time.items() if v > 20} <= set(got)
     assert not [k for k in got if total[k] <= 20]
+
+
+@pytest.mark.parametrize("max_bytes,batches", [(1 << 30, 1), (1, 6)])
+def test_micro_batches_follow_the_size_of_a_table(spark, max_bytes, batches):
+    root = tempfile.mkdtemp(prefix="many-files-")
+    spark.range(60).repartition(6).write.parquet(f"{root}/access_records.parquet")
+    seen = []
+    query = (table_stream(spark, root, "access_records", max_bytes_per_trigger=max_bytes).writeStream
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+             .foreachBatch(lambda batch, _: seen.append(batch.count())).start())
+    query.awaitTermination()
+    assert (len(seen), sum(seen)) == (batches, 60)
