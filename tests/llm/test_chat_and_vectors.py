@@ -73,3 +73,23 @@ def test_links_equal_brute_force(spark):
     assert [got[i]["n_links"] for i in range(len(x))] == near.sum(axis=1).tolist()
     assert [got[i]["component_id"] for i in range(len(x))] == lowest.tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(len(x), len(rows)))
+
+
+def test_links_between_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 4)
+    monkeypatch.setattr(embeddings, "GROUP_NUMBERS", 100)
+    x = np.random.default_rng(3).normal(size=(150, 4))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.9) & ~np.eye(len(x), dtype=bool)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert {r["vec_id"]: r["n_links"] for r in embeddings.similar_vectors(rows).collect()} == dict(enumerate(near.sum(axis=1).tolist()))
+
+
+def test_a_block_is_sent_once_for_each_group(spark):
+    blocks = spark.createDataFrame([(i, i % 3) for i in range(12)], "block int, group int")
+    sent = embeddings.pairs_of_groups(blocks, 3).collect()
+    assert len(sent) == 12 * 3      # and not 12 * 12, once for each other block
+    places = {}
+    for r in sent:
+        places.setdefault(r["block"], set()).add((r["low"], r["high"]))
+    assert all(places[a] & places[b] for a in places for b in places)
