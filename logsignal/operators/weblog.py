@@ -75,23 +75,21 @@ def decode_envelopes(records: DataFrame, field: str = "payload") -> DataFrame:
     ``payload`` is the JSON string field with escapes resolved and whitespace
     kept; it is set only when ``envelope`` is ok.
     """
-    value = F.col("value")
-    text = utf8_text(value)
-    obj = F.when(is_valid_utf8(value), json_object_variant(text))
-    kind = variant_field_type(F.col("_obj"), field)
-    payload = variant_string(F.col("_obj"), field)
+    text = F.col("value").cast("string")
+    read = (records
+            .withColumn("_obj", F.when(is_valid_utf8("value"), json_object_variant(text)))
+            .withColumn("_kind", variant_field_type(F.col("_obj"), field))
+            .withColumn("_text", F.when(F.col("_kind") == "STRING", variant_string(F.col("_obj"), field))))
     envelope = (
-        F.when(value.isNull() | F.col("_obj").isNull(), F.lit(BAD_ENVELOPE))
-        .when(kind.isNull(), F.lit(ENVELOPE_SKIP))
-        .when(kind != "STRING", F.lit(BAD_ENVELOPE))
-        .when(payload == "", F.lit(ENVELOPE_SKIP))
+        F.when(F.col("_obj").isNull(), F.lit(BAD_ENVELOPE))
+        .when(F.col("_kind").isNull(), F.lit(ENVELOPE_SKIP))
+        .when(F.col("_kind") != "STRING", F.lit(BAD_ENVELOPE))
+        .when(F.col("_text") == "", F.lit(ENVELOPE_SKIP))
         .otherwise(F.lit(ENVELOPE_OK))
     )
-    decoded = (records
-               .withColumn("_obj", obj)
-               .withColumn("envelope", envelope)
-               .withColumn("payload", F.when(F.col("envelope") == ENVELOPE_OK, variant_string(F.col("_obj"), field)))
-               .drop("_obj"))
+    decoded = (read.withColumn("envelope", envelope)
+               .withColumn("payload", F.when(F.col("envelope") == ENVELOPE_OK, F.col("_text")))
+               .drop("_obj", "_kind", "_text"))
     return evaluate_once(decoded, ("envelope", "payload"))
 
 
@@ -104,42 +102,36 @@ def parse_log_line(df: DataFrame, line_col: str = "payload",
                    rules: Sequence[tuple[str, str]] = DEFAULT_EVENT_RULES,
                    default_type: str = DEFAULT_EVENT_TYPE) -> DataFrame:
     """Add the parsed log fields and ``line_ok`` (false when the line cannot be read)."""
-    line = F.col(line_col)
-    after_bracket = after_first(line, "[")
-    event_time = F.substring_index(F.substring_index(after_bracket, "[", 1), "]", 1)
-    after_quote = after_first(line, '"')
-    method = F.substring_index(F.substring_index(after_quote, '"', 1), " ", 1)
-    after_method = after_first(line, F.col("request_type"))
-    info = java_trim(_substring_index(after_method, F.col("request_type"), 1))
-    code = F.substring_index(F.substring_index(after_first(F.col("_info"), '" '), '" ', 1), " ", 1)
-    marker_pos = F.instr(F.col("_info"), host_marker)
-    from_marker = F.col("_info").substr(marker_pos, F.length(F.col("_info")) + 1)
-    chain = F.substring_index(after_first(from_marker, '" '), '" ', 1)
-    hops = F.split(F.regexp_replace(chain, "(, )+$", ""), ", ", -1)
-    src_ip = F.when((marker_pos > 0) & F.size(hops).isin(2, 3), F.element_at(hops, -2)).otherwise(F.lit(""))
-
+    line, method, info = F.col(line_col), F.col("request_type"), F.col("_info")
     event_type = F.lit(default_type)
     for needle, label in reversed(list(rules)):
-        event_type = F.when(F.col("_info").contains(needle), F.lit(label)).otherwise(event_type)
-
+        event_type = F.when(info.contains(needle), F.lit(label)).otherwise(event_type)
+    hops = F.split(F.regexp_replace(F.substring_index("_chain", '" ', 1), "(, )+$", ""), ", ", -1)
     line_ok = (
-        (F.length(after_bracket) > 0)
+        (F.length("_after_bracket") > 0)
         & (F.length(method) > 0)
-        & (F.length(after_method) > 0)
-        & (F.instr(F.col("_info"), '" ') > 0)
-        & ((marker_pos == 0) | (F.instr(from_marker, '" ') > 0))
+        & (F.length("_after_method") > 0)
+        & F.col("_after_path").isNotNull()
+        & (F.col("_marked").isNull() | F.col("_chain").isNotNull())
     )
+    # What several fields are cut from is a column of its own, so that it is cut once for each line.
     parsed = (df
             .withColumn("dst_ip", F.substring_index(line, "--", 1))
-            .withColumn("event_time", event_time)
-            .withColumn("request_type", method)
-            .withColumn("_info", F.when(F.length(method) > 0, info))
-            .withColumn("request_return_code", code)
-            .withColumn("src_ip", src_ip)
+            .withColumn("_after_bracket", after_first(line, "["))
+            .withColumn("event_time", F.substring_index(F.substring_index("_after_bracket", "[", 1), "]", 1))
+            .withColumn("request_type", F.substring_index(F.substring_index(after_first(line, '"'), '"', 1), " ", 1))
+            .withColumn("_after_method", after_first(line, method))
+            .withColumn("_info", F.when(F.length(method) > 0, java_trim(_substring_index(F.col("_after_method"), method, 1))))
+            .withColumn("_after_path", after_first(info, '" '))
+            .withColumn("request_return_code", F.substring_index(F.substring_index("_after_path", '" ', 1), " ", 1))
+            .withColumn("_marked", after_first(info, host_marker))
+            .withColumn("_chain", after_first("_marked", '" '))
+            .withColumn("_hops", F.when(F.col("_chain").isNotNull(), hops))
+            .withColumn("src_ip", F.when(F.size("_hops").isin(2, 3), F.element_at("_hops", -2)).otherwise(F.lit("")))
             .withColumn("event_type", event_type)
             .withColumn("minute_key", minute_key("event_time"))
             .withColumn("line_ok", F.coalesce(line_ok, F.lit(False)))
-            .drop("_info"))
+            .drop("_after_bracket", "_after_method", "_info", "_after_path", "_marked", "_chain", "_hops"))
     return evaluate_once(parsed, PARSED_FIELDS)
 
 

@@ -85,3 +85,9 @@ def test_redelivered_copies_collapse(spark):
 ])
 def test_matches_expected_sql(spark, root, name, sql):
     assert_same_rows(getattr(access, name)(spark, root), root, sql)
+
+
+def test_forwarded_chain_is_cut_once_for_each_line(spark):
+    parsed = weblog.parse_access_records(spark.createDataFrame([], "topic string, partition int, offset long, value binary"))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace(") == 1
