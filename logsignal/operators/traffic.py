@@ -242,7 +242,8 @@ def flood_bookings(floods: DataFrame, bookings: DataFrame, before_min: int = 5,
         F.explode(F.transform(offsets, lambda k: base + F.make_dt_interval(F.lit(0), F.lit(0), k))).alias("flood_minute"))
     window_ok = ((F.col("flood_minute") - F.expr(f"INTERVAL {before_min} MINUTES") <= F.col("booked_at"))
                  & (F.col("booked_at") < F.col("flood_minute") + F.expr(f"INTERVAL {after_min} MINUTES")))
-    return (candidates.where(window_ok)
+    # Spark judges the candidates by the size of the bookings and would broadcast a dozen rows for each.
+    return (candidates.where(window_ok).hint("merge")
             .join(floods.withColumnRenamed("src_ip", "client_ip"), ["client_ip", "flood_minute"])
             .select("booking_id", F.col("client_ip").alias("src_ip"), "flood_minute", "n", "booked_at"))
 

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from logsignal.operators import traffic
 from logsignal.plans import access, bookings, cities, messages, scores, workers
 
 BATCH_QUERIES = [
@@ -55,3 +56,11 @@ def test_flagship_shuffles_once_by_client_and_minute(spark, root):
 def test_booking_reports_read_only_their_columns(spark, root):
     plan = bookings.tier_mix(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "channel" in plan and "note" not in plan and "extras" not in plan
+
+
+def test_bookings_are_not_broadcast_with_all_their_minutes(spark):
+    at = "timestamp_seconds(id)"
+    floods = spark.range(9).selectExpr("'192.0.2.' || id AS src_ip", f"{at} AS flood_minute", "id AS n")
+    log = spark.range(9).selectExpr("id AS booking_id", "'192.0.2.' || id AS client_ip", f"{at} AS booked_at", f"{at} AS updated_at")
+    plan = traffic.flood_bookings(floods, log)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
