@@ -10,6 +10,7 @@ import pytest
 
 from logsignal.operators import traffic
 from logsignal.plans import access, bookings, cities, messages, scores, workers
+from logsignal.streaming.seen import first_deliveries, note_deliveries
 
 BATCH_QUERIES = [
     access.parsed_access_events, access.request_floods, access.booking_floods, access.client_status_mix,
@@ -64,3 +65,11 @@ def test_bookings_are_not_broadcast_with_all_their_minutes(spark):
     log = spark.range(9).selectExpr("id AS booking_id", "'192.0.2.' || id AS client_ip", f"{at} AS booked_at", f"{at} AS updated_at")
     plan = traffic.flood_bookings(floods, log)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_keys_of_seen_records_are_not_broadcast(spark, tmp_path):
+    rows = spark.range(10).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    note_deliveries(rows.where("offset < 4"), 0, f"{tmp_path}/seen")
+    new = first_deliveries(rows, 1, f"{tmp_path}/seen")
+    assert "Broadcast" not in new._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r.offset for r in new.collect()) == [4, 5, 6, 7, 8, 9]
