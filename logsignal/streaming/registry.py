@@ -29,10 +29,24 @@ def heartbeat_table(spark: SparkSession, path: str) -> KeyedTable:
                       F.floor(F.unix_micros("ts") / 86_400_000_000))
 
 
+def heartbeats_of(beats: DataFrame, workers: DataFrame) -> DataFrame:
+    """Heartbeats of the given workers, with the columns of both.
+
+    Files of heartbeats are far smaller than their rows, so Spark would take
+    millions of them for few enough to broadcast.
+    """
+    return beats.hint("merge").join(workers, "entity_id")
+
+
+def unseen_heartbeats(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Heartbeats of ``new`` that ``known`` lacks; these are not broadcast either."""
+    return new.join(known.hint("merge"), ["entity_id", "ts"], "left_anti")
+
+
 def merge_events(registry: KeyedTable, heartbeats: KeyedTable, events: DataFrame, batch_id: int) -> None:
     """Bring both tables up to date with one micro-batch of worker events; one that was merged before changes nothing."""
     beats = events.where("kind = 'heartbeat'").select("entity_id", "ts").distinct().withColumn("batch", F.lit(batch_id).cast("long"))
-    heartbeats.merge(beats, lambda rows, new: rows.unionByName(new.join(rows, ["entity_id", "ts"], "left_anti")), batch_id)
+    heartbeats.merge(beats, lambda rows, new: rows.unionByName(unseen_heartbeats(new, rows)), batch_id)
     known = heartbeats.read()
     new = known.where(F.col("batch") == batch_id)
     registered = registrations(events)
@@ -43,9 +57,9 @@ def merge_events(registry: KeyedTable, heartbeats: KeyedTable, events: DataFrame
         old = rows.select("entity_id", F.col("registered_at").alias("before"), "heartbeats", "last_heartbeat")
         current = registrations(both).join(old, "entity_id", "left")
         moved = ~F.col("registered_at").eqNullSafe(F.col("before"))
-        added = new.join(current.where(~moved).select("entity_id", "registered_at"), "entity_id")
+        added = heartbeats_of(new, current.where(~moved).select("entity_id", "registered_at"))
         if not current.where(moved).isEmpty():
-            added = added.unionByName(known.join(current.where(moved).select("entity_id", "registered_at"), "entity_id"))
+            added = added.unionByName(heartbeats_of(known, current.where(moved).select("entity_id", "registered_at")))
         counts = (added.where("ts >= registered_at").groupBy("entity_id")
                   .agg(F.count(F.lit(1)).alias("added"), F.max("ts").alias("latest")))
         kept = lambda c: F.when(~moved, F.col(c))

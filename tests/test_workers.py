@@ -84,3 +84,16 @@ def test_heartbeats_count_from_a_registration_that_comes_later(spark):
         merge_events(registry, heartbeats, spark.createDataFrame(rows, "entity_id string, kind string, ts timestamp, memory int, cores int"), batch_id)
         seen.append([tuple(r) for r in registry.read().collect()])
     assert seen == [[], [("w", _t(15), 5, 1, 1, _t(20))], [("w", _t(5), 7, 2, 3, _t(20))]]
+
+
+def test_heartbeats_are_not_broadcast_however_small_their_files(spark):
+    import tempfile
+
+    from logsignal.streaming.registry import heartbeats_of, unseen_heartbeats
+    folder = tempfile.mkdtemp(prefix="beats-")
+    spark.range(100).selectExpr("string(id % 5) entity_id", "timestamp_seconds(id) ts").write.parquet(f"{folder}/beats")
+    beats, workers = spark.read.parquet(f"{folder}/beats"), spark.createDataFrame([("1",), ("2",)], "entity_id string")
+    joined, unseen = heartbeats_of(beats, workers), unseen_heartbeats(beats, beats.where("entity_id = '1'"))
+    assert joined.count() == 40 and unseen.count() == 80
+    for df in (joined, unseen):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
