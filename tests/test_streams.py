@@ -77,6 +77,24 @@ def test_alert_files_of_many_batches_are_written_by_several_tasks(spark):
     assert spark.read.text(f"{out}/{floods.REQUEST_DIR}").count() == 80
 
 
+def test_few_tasks_list_many_alert_folders(spark):
+    out = tempfile.mkdtemp(prefix="alert-folders-")
+    for i in range(100):
+        os.makedirs(f"{out}/{floods.REQUEST_DIR}/batch={i}")
+        with open(f"{out}/{floods.REQUEST_DIR}/batch={i}/part-0", "w", encoding="utf-8") as f:
+            f.write(f"((10.0.0.{i},03/Mar/2025:08:00),21)\n")
+    context = spark.sparkContext
+    context.setJobGroup("alert-folders", "list alert folders")
+    try:
+        lines = floods.read_alert_lines(spark, out)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("alert-folders") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert lines.where("ok").count() == 100
+
+
 def test_archive_survives_restart_and_compacts_once(spark, root):
     schema, src, held = _split_source(spark, root)
     out = tempfile.mkdtemp(prefix="archive-")
