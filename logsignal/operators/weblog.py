@@ -108,9 +108,9 @@ def parse_log_line(df: DataFrame, line_col: str = "payload",
         event_type = F.when(info.contains(needle), F.lit(label)).otherwise(event_type)
     hops = F.split(F.regexp_replace(F.substring_index("_chain", '" ', 1), "(, )+$", ""), ", ", -1)
     line_ok = (
-        (F.length("_after_bracket") > 0)
-        & (F.length(method) > 0)
-        & (F.length("_after_method") > 0)
+        (F.col("_after_bracket") != "")
+        & (method != "")
+        & (F.col("_after_method") != "")
         & F.col("_after_path").isNotNull()
         & (F.col("_marked").isNull() | F.col("_chain").isNotNull())
     )
@@ -121,7 +121,7 @@ def parse_log_line(df: DataFrame, line_col: str = "payload",
             .withColumn("event_time", F.substring_index(F.substring_index("_after_bracket", "[", 1), "]", 1))
             .withColumn("request_type", F.substring_index(F.substring_index(after_first(line, '"'), '"', 1), " ", 1))
             .withColumn("_after_method", after_first(line, method))
-            .withColumn("_info", F.when(F.length(method) > 0, java_trim(_substring_index(F.col("_after_method"), method, 1))))
+            .withColumn("_info", F.when(method != "", java_trim(_substring_index(F.col("_after_method"), method, 1))))
             .withColumn("_after_path", after_first(info, '" '))
             .withColumn("request_return_code", F.substring_index(F.substring_index("_after_path", '" ', 1), " ", 1))
             .withColumn("_marked", after_first(info, host_marker))
