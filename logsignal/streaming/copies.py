@@ -15,7 +15,7 @@ from logsignal.streaming.seen import run_on_new_records
 
 _READ = "topic string, partition int, offset long, timestamp timestamp, value binary"
 _MESSAGES = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-OFFSETS_IN_BUCKET = 1_000_000
+OFFSETS_IN_BUCKET = 200_000
 
 
 def frozen_positions(spark: SparkSession, positions: DataFrame, checkpoint: str) -> DataFrame:
@@ -48,8 +48,12 @@ def read_copied(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def record_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of records by (topic, partition, offset), in buckets of offsets, so that a merge leaves old ones alone."""
-    return KeyedTable(spark, path, RECORD_KEY, _MESSAGES, F.floor(F.col("offset") / OFFSETS_IN_BUCKET))
+    """The table of records by (topic, partition, offset), in buckets of offsets, so that a merge leaves old ones alone.
+
+    One task writes a bucket, so each topic partition has its own and they stay small.
+    """
+    source = F.pmod(F.xxhash64("topic", "partition"), F.lit(1024))
+    return KeyedTable(spark, path, RECORD_KEY, _MESSAGES, F.floor(F.col("offset") / OFFSETS_IN_BUCKET) * 1024 + source)
 
 
 def run_record_merge(records: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True):

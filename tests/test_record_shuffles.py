@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from logsignal.sources.streams import table_stream
 from logsignal.streaming import floods
+from logsignal.streaming.copies import record_table, run_record_merge
 
 
 def _log(spark, first_offset: int, rows: int, day: str):
@@ -37,3 +39,13 @@ def test_copies_of_a_record_meet_in_a_replay(spark, tmp_path):
     (table_stream(spark, str(tmp_path), "access_records").writeStream.option("checkpointLocation", f"{tmp_path}/cp")
      .trigger(availableNow=True).foreachBatch(look).start().awaitTermination())
     assert parts == [1] * 40
+
+
+@pytest.mark.parametrize("runs", [1, 2])
+def test_each_partition_of_a_topic_has_its_own_buckets(spark, tmp_path, runs):
+    _log(spark, 0, 60, "13/Mar/2025").write.parquet(f"{tmp_path}/access_records.parquet")
+    table = record_table(spark, f"{tmp_path}/table")
+    for run in range(runs):
+        run_record_merge(table_stream(spark, str(tmp_path), "access_records"), table, f"{tmp_path}/cp{run}")
+    assert table.read().count() == 60
+    assert len(list((tmp_path / "table/rows/written=1").glob("bucket=*"))) == 3
