flight_scrapers: only the flight crosses the shuffle, not the whole log line

Symptom: Finding clients that look up many flights shuffled 241 MB for 48 MB of log records.
Evidence: 104 MB of that were whole log lines, sent along while copies of records were dropped and then read and cut twice, though only the requested flight is used.
Fix: Parsed events can have derived columns that are computed before copies are dropped, and the flight is one of them.
Effect: at 1 GB of input CPU 1117 -> 755 s, shuffle 2.57 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 24 -> 36 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 5823 -> 3640 s, shuffle 15.19 -> 11.11 GB, spill 1.36 -> 1.36 GB, read 2.43 -> 2.43 GB, longest task 37 -> 61 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1296 -> 856 s, shuffle 2.57 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 369 -> 252 MB.

@@ -27,7 +27,8 @@ def flight_lookups(events: DataFrame, span_minutes: int = 60) -> DataFrame:
 
     ``peak_flights`` is the largest number of different flights within any span
     of ``span_minutes`` (its end excluded), ``peak_at`` the earliest lookup that
-    starts such a span.  ``events`` must carry ``payload``.
+    starts such a span.  ``events`` must carry ``flight``, the flight requested, or
+    the ``payload`` that names it.
 
     A flight counts for all spans that start at one of its lookups or less than
     ``span_minutes`` before.  So each lookup adds one from the later of its own
@@ -36,7 +37,8 @@ def flight_lookups(events: DataFrame, span_minutes: int = 60) -> DataFrame:
     set of flights is kept, and a busy client is summed up day by day.
     """
     span = span_minutes * 60
-    lookups = (with_event_ts(events).select("src_ip", requested_flight().alias("flight"), F.unix_seconds("event_ts").alias("at"))
+    flight = F.col("flight") if "flight" in events.columns else requested_flight().alias("flight")
+    lookups = (with_event_ts(events).select("src_ip", flight, F.unix_seconds("event_ts").alias("at"))
                .where("flight is not null").groupBy("src_ip", "flight", "at").agg(F.count(F.lit(1)).alias("n")))
     before = F.lag("at").over(Window.partitionBy("src_ip", "flight").orderBy("at"))
     lookups = lookups.withColumn("before", before)

@@ -30,7 +30,7 @@ DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,9 +165,12 @@ class UnreadableRecords(ValueError):
 
 
 def access_events(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, dedup: bool = True,
-                  on_error: str = "drop", **parse_options) -> DataFrame:
+                  on_error: str = "drop", derived: Mapping[str, Column] | None = None, **parse_options) -> DataFrame:
     """Parsed access events with usable clients, projected to ``columns``.
 
+    ``derived`` names further columns, computed from the parsed record.  What they
+    are cut from, such as the whole log line, then need not cross the shuffle.
+
     Unreadable records are left out (``on_error="drop"``; read them with
     ``access_parse_rejects``) or stop the job (``on_error="fail"``).
     Redelivered copies share (topic, partition, offset) and are identical, so
@@ -182,12 +185,13 @@ def access_events(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, de
         if bad:
             raise UnreadableRecords(f"unreadable record {bad[0]['topic']}/{bad[0]['partition']}/"
                                     f"{bad[0]['offset']}: {bad[0]['reason']}")
+    derived = derived or {}
     cols = list(dict.fromkeys([*RECORD_KEY, *columns]))
     parsed = parse_access_records(records, **parse_options)
-    events = parsed.where(usable_event(parsed)).select(*cols)
+    events = parsed.where(usable_event(parsed)).select(*cols, *[c.alias(name) for name, c in derived.items()])
     if dedup:
         events = events.dropDuplicates(list(RECORD_KEY))
-    return events.select(*columns)
+    return events.select(*columns, *derived)
 
 
 def access_parse_rejects(records: DataFrame, **parse_options) -> DataFrame:

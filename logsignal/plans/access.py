@@ -6,7 +6,7 @@ Parquet dataset per table, and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.operators import behaviour, blocking, floods, messages, patterns, traffic, visits, weblog
@@ -56,8 +56,8 @@ def client_minute_histogram(spark: SparkSession, root: str) -> DataFrame:
     return floods.client_minute_histogram(access_records(spark, root))
 
 
-def _events(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    return weblog.access_events(access_records(spark, root), columns=(*weblog.EVENT_COLUMNS, *extra))
+def _events(spark: SparkSession, root: str, *extra: str, **derived: Column) -> DataFrame:
+    return weblog.access_events(access_records(spark, root), columns=(*weblog.EVENT_COLUMNS, *extra), derived=derived)
 
 
 def client_status_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +201,7 @@ def client_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_scrapers(spark: SparkSession, root: str) -> DataFrame:
     """Per client: flights it looked up, and the most different ones within any hour, which limits per minute don't see."""
-    return patterns.flight_lookups(_events(spark, root, "payload"))
+    return patterns.flight_lookups(_events(spark, root, flight=patterns.requested_flight()))
 
 
 def server_baseline(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 from collections import Counter, defaultdict
 from statistics import median
 
-from logsignal.operators import patterns
+from logsignal.operators import patterns, weblog
 from logsignal.plans import access
 
 DAY = dt.datetime(2025, 3, 5)
@@ -46,6 +46,26 @@ def test_flight_lookups_as_a_plain_loop_counts_them(spark):
     assert {r[0]: r[3] for r in found if not r[0].startswith("10.")} == {"edge": 1, "late": 2}
 
 
+def test_flights_are_the_same_when_taken_before_copies_are_dropped(spark):
+    def value(client, target, second=1):  # log lines made up for the test
+        return (f'{{"payload": "10.0.1.1--[05/Mar/2025:09:50:{second:02} +0800] \\"GET {target} HTTP/1.1\\" 200 5 fly.example.net '
+                f'\\"test/1\\" {client}, 10.250.1.30"}}').encode()
+
+    rows = [(0, value("198.51.100.1", "/s?fltNo=CZ1")), (0, value("198.51.100.1", "/s?fltNo=CZ1")), (1, value("198.51.100.1", "/s?fltNo=CZ2", 2)),
+            (2, value("198.51.100.1", "/s?fltNo=CZ2", 2)), (3, value("198.51.100.1", "/s")), (4, None), (5, b"no json"), (6, value(" ", "/s?fltNo=CZ3")),
+            (7, value("198.51.100.2", "/s?fltNo=")), (None, value("198.51.100.3", "/s?fltNo=CZ4")), (None, value("198.51.100.3", "/s?fltNo=CZ4"))]
+    records = spark.createDataFrame([("log", 0, *r) for r in rows], "topic string, partition int, offset long, value binary")
+    early = weblog.access_events(records, ("src_ip", "event_time"), derived={"flight": patterns.requested_flight()})
+    late = weblog.access_events(records, ("src_ip", "event_time", "payload"))
+    found = [sorted(tuple(r)[:4] for r in patterns.flight_lookups(e).collect()) for e in (early, late)]
+    assert found == [[("198.51.100.1", 3, 2, 2), ("198.51.100.3", 1, 1, 1)]] * 2
+
+
+def test_log_lines_stay_out_of_the_shuffles_of_flight_lookups(spark, root):
+    plan = access.flight_scrapers(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first(flight" in plan and "partial_first(payload" not in plan
+
+
 def plain_baseline(rows):
     counts = Counter((server, at.replace(minute=0, second=0)) for _, server, at, _ in rows)
     days = sorted({at.replace(hour=0, minute=0, second=0) for _, _, at, _ in rows})
